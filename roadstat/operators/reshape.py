@@ -15,31 +15,31 @@ def pivot_by_code(rows: DataFrame, keys: Sequence[str], code: str, codes: Sequen
 
     ``rows`` must already be limited to ``codes``.  Identical rows count
     once.  Two differing rows for one key and code make the job fail with an
-    error naming the key and the rows; ``extra`` columns take part in that
-    comparison without being carried.  The check is part of every output
-    column, so it runs in the same pass as the pivot.
+    error naming the key and code; ``extra`` columns take part in that
+    comparison without being carried.  Rows are hash-partitioned on the key
+    once; de-duplication and the pivot aggregate reuse that partitioning, and
+    the conflict check is part of every output column, so it runs in the
+    same pass.
     """
-    def has_code(c):
-        return lambda r: r["code"] == F.lit(c)
-
-    packed = F.struct(F.col(code).alias("code"), *[F.col(m) for m in list(measures) + list(extra)])
-    grouped = rows.groupBy(*keys).agg(F.collect_set(packed).alias("rows"))
-    picked = {c: F.filter(F.col("rows"), has_code(c)) for c in codes}
-    conflict = None
+    distinct = rows.select(*keys, code, *measures, *extra).repartition(*keys).dropDuplicates()
+    per_code = [F.count_if(F.col(code) == F.lit(c)).alias(f"__n{c}") for c in codes]
+    values = [F.max(F.when(F.col(code) == F.lit(c), F.col(m))).alias(name(m, c))
+              for m in measures for c in codes]
+    grouped = distinct.groupBy(*keys).agg(*per_code, *values)
+    clash = None
     message = None
     for c in codes:
-        clash = F.size(picked[c]) > 1
-        text = F.concat(F.lit(f"conflicting rows for code {c} at "),
-                        F.to_json(F.struct(*[F.col(k) for k in keys])), F.lit(": "),
-                        F.to_json(picked[c]))
-        conflict = clash if conflict is None else conflict | clash
-        message = F.when(clash, text) if message is None else message.when(clash, text)
-    checked = F.when(conflict, F.raise_error(message)).otherwise(F.col("rows"))
+        hit = F.col(f"__n{c}") > 1
+        text = F.concat(F.lit(f"conflicting rows for {code} {c} at "),
+                        F.to_json(F.struct(*[F.col(k) for k in keys])))
+        clash = hit if clash is None else clash | hit
+        message = F.when(hit, text) if message is None else message.when(hit, text)
     out = [F.col(k) for k in keys]
     for m in measures:
         for c in codes:
-            one = F.get(F.filter(checked, has_code(c)), 0)
-            out.append(one[m].alias(name(m, c)))
+            col = name(m, c)
+            out.append(F.when(clash, F.raise_error(message)).otherwise(F.col(col)).cast(
+                rows.schema[m].dataType).alias(col))
     return grouped.select(*out)
 
 

@@ -11,9 +11,24 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    so every per-row expression above the scan would run on one core.  Such
+    a scan gets a round-robin repartition to the default parallelism; a scan
+    of many files or row groups is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Lazy scan of one table; Spark prunes columns and pushes filters into it."""
-    return spark.read.parquet(table_location(folder, name))
+    df = spark.read.parquet(table_location(folder, name))
+    return balanced(df) if spread else df
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -27,7 +42,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     The table may be one file or a folder of part files; both are matched by
     a glob so that the file source accepts either.
     """
-    schema = read_table(spark, folder, name).schema
+    schema = read_table(spark, folder, name, spread=False).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
