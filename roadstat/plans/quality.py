@@ -18,6 +18,7 @@ from roadstat.operators.cleaning import (
 from roadstat.operators.merge import missing_months
 from roadstat.schema import CALENDAR_END, CALENDAR_START, MONTHLY_SOURCES, PANEL
 from roadstat.session import table_path
+from roadstat.sources.csv import read_text_csv, write_csv
 from roadstat.sources.tables import read_table, read_tables
 
 
@@ -58,3 +59,15 @@ def missing_months_job(spark: SparkSession, folder: str) -> DataFrame:
             for name, df in read_tables(spark, folder, MONTHLY_SOURCES).items()}
     return missing_months(keys, CALENDAR_START, CALENDAR_END).select(
         "source", "district_id", F.col("date"))
+
+
+def collision_csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw collision table as CSV, ingest the CSV back and clean it.
+
+    Every column travels as text, so the ingest sees the table as the
+    publisher writes it; the cleaned result equals cleaning the table directly.
+    """
+    raw = read_table(spark, folder, "collision_counts")
+    path = write_csv(raw, table_path(spark, "collision_counts_csv"))
+    text = read_text_csv(spark, path)
+    return clean_collision_counts(text.withColumn("district_id", F.col("district_id").cast("bigint")))

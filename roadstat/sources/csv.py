@@ -19,7 +19,8 @@ from roadstat.functions.counts import parse_count
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header, every column as text; a leading BOM is dropped."""
     df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("encoding", "UTF-8").csv(path))
+          .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = [c.lstrip("\ufeff").strip().strip('"') for c in df.columns]
     return df.toDF(*renamed)
 
@@ -43,5 +44,6 @@ def read_inferred_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     """Write CSV part files with a header row, one file per partition."""
-    df.write.mode(mode).option("header", True).csv(path)
+    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
