@@ -18,8 +18,8 @@ def _col(c) -> Column:
 
 def parse_count(text) -> Column:
     """Parse count text such as ``'1,108'``, ``' 1108 '`` or ``'1108.0'``."""
-    cleaned = F.regexp_replace(F.trim(_col(text)), ",", "")
-    whole = F.regexp_extract(cleaned, r"^([+-]?[0-9]+)", 1)
+    cleaned = F.translate(F.trim(_col(text)), ",", "")
+    whole = F.substring_index(cleaned, ".", 1)
     return F.when(cleaned.rlike(COUNT_PATTERN), whole.try_cast("bigint"))
 
 

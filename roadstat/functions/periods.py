@@ -27,13 +27,14 @@ def is_valid_period(period) -> Column:
     return F.coalesce(F.trim(_col(period)).rlike(PERIOD_PATTERN), F.lit(False))
 
 
-def period_date(period) -> Column:
-    """First day of the period's month, or null when the period is invalid."""
-    text = F.trim(_col(period))
-    return F.when(
-        is_valid_period(period),
-        F.try_to_date(F.concat(text, F.lit("01")), "yyyyMMdd"),
-    )
+def period_date(period, validated: bool = False) -> Column:
+    """First day of the period's month, or null when the period is invalid.
+
+    With ``validated`` the rows are known to hold valid periods (already
+    filtered with :func:`is_valid_period`), and the pattern is not checked again.
+    """
+    date = F.try_to_date(F.concat(F.trim(_col(period)), F.lit("01")), "yyyyMMdd")
+    return date if validated else F.when(is_valid_period(period), date)
 
 
 def parse_panel_date(text) -> Column:

@@ -25,7 +25,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def valid_period_rows(df: DataFrame, period: str = PERIOD, date: str = "date") -> DataFrame:
     """Rows with a valid period, with the first-of-month ``date`` added."""
-    return df.where(is_valid_period(period)).withColumn(date, period_date(period))
+    return df.where(is_valid_period(period)).withColumn(date, period_date(period, validated=True))
 
 
 def invalid_period_rows(df: DataFrame, source: str, period: str = PERIOD) -> DataFrame:
@@ -49,7 +49,7 @@ def clean_collision_counts(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """
     rows = raw.where(is_valid_period(PERIOD)).select(
         "district_id",
-        period_date(PERIOD).alias("date"),
+        period_date(PERIOD, validated=True).alias("date"),
         *[parse_count(c).alias(c) for c in COLLISION_MEASURES],
     )
     return rows.dropDuplicates() if distinct else rows
@@ -106,7 +106,7 @@ def provisional_months(raw: DataFrame, marker_suffix: str = "_indi") -> DataFram
     n_notes = reduce(lambda a, b: a + b, [F.when(n.isNotNull(), 1).otherwise(0) for n in note_len])
     longest = F.greatest(*note_len) if len(note_len) > 1 else note_len[0]
     flagged = (raw.where(is_valid_period(PERIOD))
-               .select("district_id", period_date(PERIOD).alias("date"),
+               .select("district_id", period_date(PERIOD, validated=True).alias("date"),
                        n_prov.alias("p"), n_notes.alias("n"), longest.alias("l"))
                .where((F.col("p") > 0) | (F.col("n") > 0)))
     return flagged.groupBy("district_id", "date").agg(

@@ -98,9 +98,17 @@ def merged_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_rate_table(raw: Mapping[str, DataFrame], multiplier: float = 1.5,
-                     clip: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
-    """Merged, outlier-filtered rows per district and month with the bounded rate."""
+                     clip: tuple[float, float] = (0.0, 1.0), materialize: bool = False) -> DataFrame:
+    """Merged, outlier-filtered rows per district and month with the bounded rate.
+
+    The merged rows feed both the per-district fences and the filter.  With
+    ``materialize`` they are checkpointed once (an eager write under
+    ``spark.checkpoint.dir`` that also cuts the lineage), so the sources are
+    read and merged once; otherwise the plan is fully lazy.
+    """
     rows = merged_rows(raw)
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     kept = iqr_filter(rows, ["district_id"], [NUMERATOR, DENOMINATOR], multiplier)
     rated = kept.withColumn(RATE, bounded_rate(NUMERATOR, DENOMINATOR, *clip))
     return rated.select(*RATE_TABLE_COLUMNS)
@@ -144,7 +152,7 @@ def write_rate_table(spark: SparkSession, table: DataFrame, quarantine: DataFram
 def rate_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the rate table from the tables in ``folder``, write it and read it back."""
     raw = read_rate_sources(spark, folder)
-    paths = write_rate_table(spark, build_rate_table(raw), period_quarantine(raw),
+    paths = write_rate_table(spark, build_rate_table(raw, materialize=True), period_quarantine(raw),
                              table_path(spark, "rate_table"))
     return spark.read.parquet(paths["table"])
 
@@ -173,7 +181,8 @@ def approx_quartile_fences(raw: Mapping[str, DataFrame], multiplier: float = 1.5
 
 def iqr_outlier_months(raw: Mapping[str, DataFrame], multiplier: float = 1.5) -> DataFrame:
     """Joined rows the outlier filter drops, with the reason."""
-    out = iqr_outliers(merged_rows(raw), ["district_id"], NUMERATOR, DENOMINATOR, multiplier)
+    out = iqr_outliers(merged_rows(raw).checkpoint(eager=True), ["district_id"], NUMERATOR, DENOMINATOR,
+                       multiplier)
     return out.select("district_id", "date", CLASS_CODE, PAIR_CODE, NUMERATOR, DENOMINATOR, "reason")
 
 
@@ -249,12 +258,12 @@ def merge_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rate_head_job(spark: SparkSession, folder: str) -> DataFrame:
-    return preview_head(build_rate_table(read_rate_sources(spark, folder)))
+    return preview_head(build_rate_table(read_rate_sources(spark, folder), materialize=True))
 
 
 def top_districts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_districts(build_rate_table(read_rate_sources(spark, folder)))
+    return top_districts(build_rate_table(read_rate_sources(spark, folder), materialize=True))
 
 
 def district_percentile_rank_job(spark: SparkSession, folder: str) -> DataFrame:
-    return district_percentile_rank(build_rate_table(read_rate_sources(spark, folder)))
+    return district_percentile_rank(build_rate_table(read_rate_sources(spark, folder), materialize=True))
