@@ -24,6 +24,7 @@ from roadstat.operators.cleaning import (
     valid_period_rows,
 )
 from roadstat.operators.merge import merge_audit, outer_merge
+from roadstat.operators.ranking import percent_rank_within
 from roadstat.operators.quantiles import iqr_filter, iqr_outliers, quartile_fences
 from roadstat.operators.reshape import pivot_by_code
 from roadstat.schema import (
@@ -218,11 +219,13 @@ def top_districts(table: DataFrame, k: int = 10) -> DataFrame:
 
 
 def district_percentile_rank(table: DataFrame) -> DataFrame:
-    """Each district's percentile rank among the year's mean rates (ties share a rank)."""
+    """Each district's percentile rank among the year's mean rates (ties share a rank).
+
+    Ranked by range partitioning, so no task sorts all districts of a year.
+    """
     means = district_year_means(table)
-    w = Window.partitionBy("year").orderBy("mean_rate")
-    return means.select("district_id", "year", "mean_rate",
-                        F.percent_rank().over(w).alias("pct_rank"))
+    return percent_rank_within(means, "year", "mean_rate").select(
+        "district_id", "year", "mean_rate", "pct_rank")
 
 
 def rate_sources_with_valid_periods(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
