@@ -263,11 +263,24 @@ def rate_driver_importances(panel: DataFrame, trees: int = 20, bins: int = 100,
 
 # Jobs over a folder of tables: (spark, folder) -> DataFrame.
 
+def report(spark: SparkSession, metrics: DataFrame, name: str) -> DataFrame:
+    """Write a small metrics table under the work folder, log it and return it."""
+    path = table_path(spark, name)
+    metrics.coalesce(1).write.parquet(path)
+    written = spark.read.parquet(path)
+    for row in written.collect():
+        log.info("%s: %s", name, row.asDict())
+    return written
+
+
 def linear_rate_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-row predictions; test RMSE and R-squared are written as a metrics table."""
     predictions, _ = linear_rate_predictions(train_test_split(read_panel(spark, folder)))
-    metrics = regression_metrics(predictions, RATE, "prediction").first()
-    log.info("linear test rmse=%s r2=%s", metrics["rmse"], metrics["r2"])
-    return predictions
+    path = table_path(spark, "linear_rate_predictions")
+    predictions.write.parquet(path)
+    stored = spark.read.parquet(path)
+    report(spark, regression_metrics(stored, RATE, "prediction"), "linear_rate_test_metrics")
+    return stored
 
 
 def prediction_residuals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,8 +289,10 @@ def prediction_residuals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_linear_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Test RMSE and R-squared; the intercept and coefficients go to a table."""
     out, coefficients = panel_linear_regression_eval(read_panel(spark, folder))
-    log.info("linear fit coefficients: %s", coefficients)
+    report(spark, spark.createDataFrame(list(coefficients.items()), "term string, estimate double"),
+           "panel_linear_coefficients")
     return out
 
 
@@ -306,11 +321,12 @@ def box_stats_by_method_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The 2025 forecast; test RMSE and R-squared of both models are logged."""
+    """The 2025 forecast; both models' test RMSE and R-squared are written as a table."""
     models = forecast_models(spark, folder)
-    for name, col in (("rf", "rf_prediction"), ("gbt", "gbt_prediction")):
-        m = regression_metrics(test_rows(spark, models), RATE, col).first()
-        log.info("%s test rmse=%s r2=%s", name, m["rmse"], m["r2"])
+    test = test_rows(spark, models)
+    metrics = regression_metrics(test, RATE, "rf_prediction").select(F.lit("rf").alias("model"), "*") \
+        .unionByName(regression_metrics(test, RATE, "gbt_prediction").select(F.lit("gbt").alias("model"), "*"))
+    report(spark, metrics, "forecast_test_metrics")
     return forecast_future(spark, models, read_panel(spark, folder))
 
 
