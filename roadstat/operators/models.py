@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,59 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str,
     return Pipeline(stages=stages).fit(train)
 
 
+class LinearFit:
+    """Least-squares fit: intercept, coefficients and a prediction column."""
+
+    def __init__(self, intercept: float, coefficients: dict[str, float]):
+        self.intercept = intercept
+        self.coefficients = coefficients
+
+    def prediction(self) -> Column:
+        out = F.lit(self.intercept)
+        for name, beta in self.coefficients.items():
+            out = out + F.lit(beta) * F.col(name).cast("double")
+        return out
+
+    def as_dict(self) -> dict[str, float]:
+        return {"intercept": self.intercept, **self.coefficients}
+
+
+def least_squares(train: DataFrame, features: Sequence[str], label: str) -> LinearFit:
+    """Ordinary least squares with an intercept, exact even for collinear features.
+
+    Two aggregate passes over the rows (means, then the centred cross
+    products of features and label) bring a (p + 1) x (p + 1) summary to the
+    driver; a rank-revealing solve of those normal equations gives the
+    minimum-norm least-squares coefficients.  Fitted values are unique even
+    when coefficients are not (e.g. one count is the sum of others), where a
+    Cholesky solve fails and an iterative fallback stops short of the minimum.
+    """
+    import numpy as np
+
+    cols = [F.col(c).cast("double") for c in features]
+    y = F.col(label).cast("double")
+    rows = train.where(y.isNotNull())
+    for c in cols:
+        rows = rows.where(c.isNotNull())
+    means = rows.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)], F.avg(y).alias("my")).first()
+    if means["my"] is None:
+        raise ValueError("no complete rows to fit")
+    centred = [c - F.lit(means[f"m{i}"]) for i, c in enumerate(cols)]
+    yc = y - F.lit(means["my"])
+    p = len(features)
+    sums = [F.sum(centred[i] * centred[j]).alias(f"x{i}_{j}") for i in range(p) for j in range(i, p)]
+    sums += [F.sum(centred[i] * yc).alias(f"y{i}") for i in range(p)]
+    row = rows.agg(*sums).first()
+    gram = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            gram[i, j] = gram[j, i] = row[f"x{i}_{j}"]
+    rhs = np.array([row[f"y{i}"] for i in range(p)])
+    beta = np.linalg.lstsq(gram, rhs, rcond=1e-12)[0]
+    intercept = means["my"] - float(sum(beta[i] * means[f"m{i}"] for i in range(p)))
+    return LinearFit(float(intercept), {f: float(b) for f, b in zip(features, beta)})
+
+
 def linear_coefficients(model: PipelineModel, features: Sequence[str]) -> dict[str, float]:
     lr = model.stages[-1]
     out = {"intercept": float(lr.intercept)}

@@ -25,10 +25,10 @@ from roadstat.operators.models import (
     feature_names,
     feature_pipeline,
     fit_kmeans,
-    fit_linear,
+    LinearFit,
     forest,
     importance_table,
-    linear_coefficients,
+    least_squares,
     regression_metrics,
     with_code_labels,
 )
@@ -65,13 +65,12 @@ def complete_counts(df: DataFrame) -> DataFrame:
     return df.where(keep)
 
 
-def linear_rate_predictions(split_rows: DataFrame) -> tuple[DataFrame, PipelineModel]:
+def linear_rate_predictions(split_rows: DataFrame) -> tuple[DataFrame, LinearFit]:
     """Fit OLS of the rate on the seven counts on 'train' rows; predict 'test' rows."""
-    rows = complete_counts(split_rows).select(*ROW_KEYS, "split", RATE,
-                                              *[F.col(c).cast("double").alias(c) for c in SEVEN_COUNTS])
-    model = fit_linear(rows.where(F.col("split") == "train"), SEVEN_COUNTS, RATE)
-    scored = model.transform(rows.where(F.col("split") == "test"))
-    return scored.select(*ROW_KEYS, RATE, "prediction"), model
+    rows = complete_counts(split_rows)
+    fit = least_squares(rows.where(F.col("split") == "train"), SEVEN_COUNTS, RATE)
+    scored = rows.where(F.col("split") == "test").select(*ROW_KEYS, RATE, fit.prediction().alias("prediction"))
+    return scored, fit
 
 
 def prediction_residuals(predictions: DataFrame) -> DataFrame:
@@ -94,9 +93,10 @@ def panel_linear_regression_eval(panel: DataFrame, seed: int = 1234) -> tuple[Da
     rows = complete_counts(panel.where(F.col(RATE).isNotNull()))
     split = hash_split(rows, SPLIT_COLUMNS, seed, 0.5).select(
         "split", RATE, *[F.col(c).cast("double").alias(c) for c in SEVEN_COUNTS])
-    model = fit_linear(split.where(F.col("split") == "train"), SEVEN_COUNTS, RATE)
-    coefficients = linear_coefficients(model, SEVEN_COUNTS)
-    test = regression_metrics(model.transform(split.where(F.col("split") == "test")), RATE, "prediction")
+    fit = least_squares(split.where(F.col("split") == "train"), SEVEN_COUNTS, RATE)
+    coefficients = fit.as_dict()
+    scored = split.where(F.col("split") == "test").withColumn("prediction", fit.prediction())
+    test = regression_metrics(scored, RATE, "prediction")
     sizes = split.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                 F.count_if(F.col("split") == "test").alias("n_test")).first()
     out = test.select(F.lit(sizes["n_train"]).cast("bigint").alias("n_train"),

@@ -55,3 +55,19 @@ def test_residual_line(spark):
     flat = df.withColumn("accident_rate", F.lit(0.2))
     assert [r["line_residual"] for r in prediction_residuals(flat).collect()] == pytest.approx(
         [0.15 - 0.67 / 3, 0.19 - 0.67 / 3, 0.33 - 0.67 / 3])
+
+
+def test_least_squares_exact_with_collinear_features(spark):
+    from roadstat.operators.models import least_squares
+
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(0, 500, 2000).astype(float), rng.integers(0, 500, 2000).astype(float)
+    total = a + b
+    total[:5] += 1  # nearly, not exactly, collinear
+    y = 0.001 * a + 0.002 * b + rng.normal(scale=0.01, size=2000)
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(a, b, total, y)], "a double, b double, t double, y double")
+    fit = least_squares(df, ["a", "b", "t"], "y")
+    pred = np.array([r[0] for r in df.select(fit.prediction()).collect()])
+    X = np.column_stack([np.ones(2000), a, b, total])
+    expected = X @ np.linalg.lstsq(X, y, rcond=None)[0]
+    assert np.abs(pred - expected).max() < 1e-9
