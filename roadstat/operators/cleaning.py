@@ -23,6 +23,23 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def drop_marker_columns(df: DataFrame, marker: str = "_indi", period: str | None = PERIOD) -> DataFrame:
+    """Drop marker columns (names containing ``marker``) and the raw period text."""
+    drop = [c for c in df.columns if marker in c.lower()] + ([period] if period in df.columns else [])
+    return df.drop(*drop)
+
+
+def non_empty_columns(df: DataFrame) -> list[str]:
+    """Columns with at least one non-null value (one aggregate pass)."""
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
+    return [c for c in df.columns if counts[c] > 0]
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop columns without any value; costs one aggregate pass."""
+    return df.select(*non_empty_columns(df))
+
+
 def valid_period_rows(df: DataFrame, period: str = PERIOD, date: str = "date") -> DataFrame:
     """Rows with a valid period, with the first-of-month ``date`` added."""
     return df.where(is_valid_period(period)).withColumn(date, period_date(period, validated=True))

@@ -18,6 +18,7 @@ from roadstat.functions.counts import bounded_rate
 from roadstat.functions.periods import is_valid_period
 from roadstat.operators.cleaning import (
     clean_collision_counts,
+    drop_empty_columns,
     invalid_period_rows,
     keyed_rows,
     union_all,
@@ -124,26 +125,19 @@ def period_quarantine(raw: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def non_empty_columns(df: DataFrame) -> list[str]:
-    """Columns with at least one non-null value (one aggregate pass)."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
-    return [c for c in df.columns if counts[c] > 0]
-
-
 def write_rate_table(spark: SparkSession, table: DataFrame, quarantine: DataFrame,
                      out_dir: str) -> dict[str, str]:
     """Write the rate table (sorted by district and date, parquet and CSV) and
     the period quarantine under ``out_dir``.
 
-    The filtered rows are checkpointed once, which cuts the lineage and lets
-    the empty-column check and both writes read the same stored rows.
+    Columns left without any value are dropped (one aggregate pass over the
+    table, which should come from materialized merged rows); the CSV copy is
+    made from the written table.
     """
     paths = {"quarantine": f"{out_dir}/quarantine", "table": f"{out_dir}/table",
              "csv": f"{out_dir}/csv"}
     quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
-    stored = table.checkpoint(eager=True)
-    keep = non_empty_columns(stored)
-    final = stored.select(*keep).orderBy("district_id", "date")
+    final = drop_empty_columns(table).orderBy("district_id", "date")
     final.write.mode("errorifexists").parquet(paths["table"])
     written = spark.read.parquet(paths["table"])
     written.write.mode("errorifexists").option("header", True).csv(paths["csv"])
