@@ -35,7 +35,6 @@ from roadstat.schema import (
     PANEL_COLUMNS,
     PANEL_MEASURES,
     RATE,
-    SEVEN_COUNTS,
 )
 from roadstat.session import table_path
 from roadstat.sources.declared import load_declared_table
