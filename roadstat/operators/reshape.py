@@ -16,12 +16,11 @@ def pivot_by_code(rows: DataFrame, keys: Sequence[str], code: str, codes: Sequen
     ``rows`` must already be limited to ``codes``.  Identical rows count
     once.  Two differing rows for one key and code make the job fail with an
     error naming the key and code; ``extra`` columns take part in that
-    comparison without being carried.  Rows are hash-partitioned on the key
-    once; de-duplication and the pivot aggregate reuse that partitioning, and
-    the conflict check is part of every output column, so it runs in the
-    same pass.
+    comparison without being carried.  De-duplication combines copies
+    map-side before any shuffle; the conflict check is part of every output
+    column, so it runs in the same pass as the pivot aggregate.
     """
-    distinct = rows.select(*keys, code, *measures, *extra).repartition(*keys).dropDuplicates()
+    distinct = rows.select(*keys, code, *measures, *extra).dropDuplicates()
     per_code = [F.count_if(F.col(code) == F.lit(c)).alias(f"__n{c}") for c in codes]
     values = [F.max(F.when(F.col(code) == F.lit(c), F.col(m))).alias(name(m, c))
               for m in measures for c in codes]
