@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from roadstat.operators.features import fill_median
 from roadstat.operators.intervals import mean_interval
 from roadstat.operators.models import (
+    LinearFit,
     boosted_trees,
     feature_names,
     feature_pipeline,
     fit_kmeans,
-    LinearFit,
     forest,
     importance_table,
     least_squares,

@@ -32,6 +32,8 @@ CASES = [
     ("reconciliation", indicators.reconciliation_job, indicators_sql.ACCIDENT_TOTAL_RECONCILIATION_SQL),
     ("validate_periods", quality.validate_periods_job, indicators_sql.VALIDATE_PERIODS_SQL),
     ("infer_types", quality.infer_column_types_job, indicators_sql.INFER_COLUMN_TYPES_SQL),
+    ("csv_round_trip", quality.collision_csv_round_trip_job, indicators_sql.CLEAN_COLLISION_COUNTS_SQL),
+    ("declared_panel", panel.load_declared_panel_job, panel_sql.LOAD_DECLARED_PANEL_SQL),
     ("provisional", quality.provisional_months_job, indicators_sql.PROVISIONAL_MONTHS_SQL),
     ("missing_months", quality.missing_months_job, indicators_sql.MISSING_MONTHS_REPORT_SQL),
     ("validate_panel_rows", panel.validate_panel_rows_job, panel_sql.VALIDATE_PANEL_ROWS_SQL),
@@ -85,3 +87,15 @@ def test_odd_tables_indicators(spark, data_dir):
                      (indicators.casualty_role_shares_job, indicators_sql.CASUALTY_ROLE_SHARES_SQL),
                      (quality.repeated_rows_job, indicators_sql.REPEATED_ROWS_REPORT_SQL)):
         assert _canon(tuple(r) for r in job(spark, folder).collect()) == _canon(_duck(folder, sql))
+
+
+def test_strict_period_check_names_bad_values(spark, data_dir):
+    with pytest.raises(ValueError, match="collision_counts: .*TOTAL|collision_counts: .*2013"):
+        quality.validate_periods_job(spark, f"{data_dir}/sf0.01", strict=True)
+
+
+def test_declared_table_is_named_and_typed(spark, data_dir):
+    df = panel.load_declared_panel_job(spark, f"{data_dir}/sf0.001")
+    table = spark.table("indicator_panel_declared")
+    assert table.schema == df.schema and table.columns[5] == "date_str"
+    assert dict(table.dtypes)["vehicle_class_code"] == "bigint"

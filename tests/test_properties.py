@@ -65,7 +65,7 @@ def test_rolling_mean_equals_brute_force(spark, points):
         assert g[0] == w[0] and g[3] == w[3] and abs(g[2] - w[2]) < 1e-9
 
 
-def reference_count(text):
+def python_count(text):
     if text is None:
         return None
     t = text.strip(" ").replace(",", "")
@@ -77,7 +77,7 @@ def reference_count(text):
 
 @SETTINGS
 @given(texts=st.lists(st.one_of(st.none(), st.text(alphabet="0123456789 ,.-+#NAul", max_size=8)), min_size=1, max_size=40))
-def test_parse_count_equals_reference(spark, texts):
+def test_parse_count_equals_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_count("t")).collect()]
-    assert got == [reference_count(t) for t in texts]
+    assert got == [python_count(t) for t in texts]
