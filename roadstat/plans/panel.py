@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.functions.periods import parse_panel_date
@@ -211,6 +211,23 @@ def seasonal_forecast_backtest(panel: DataFrame, year: int = 2024) -> DataFrame:
         F.avg(F.abs("e")).alias("mae"), F.avg("e").alias("bias"))
 
 
+def seasonality_index(panel: DataFrame, before_year: int = FORECAST_YEAR) -> DataFrame:
+    """Each district's mean rate per calendar month relative to its overall mean.
+
+    One grouped pass per district and month; the district's overall mean is
+    a window over at most twelve monthly rows (from their sums and counts,
+    so every history row weighs the same).
+    """
+    per_month = history(panel, before_year).groupBy("district_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(RATE).alias("__s"))
+    district = Window.partitionBy("district_id")
+    overall = F.sum("__s").over(district) / F.sum("n").over(district)
+    month_mean = F.col("__s") / F.col("n")
+    return per_month.select("district_id", "month", "n", month_mean.alias("month_mean"),
+                            overall.alias("district_mean"),
+                            F.try_divide(month_mean, overall).alias("seasonality_index"))
+
+
 def future_frame(panel: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """One row per district, class pair and calendar month with history, dated in ``year``.
 
@@ -371,3 +388,7 @@ def index_categories_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return standardize_features(read_panel(spark, folder))
+
+
+def seasonality_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonality_index(read_panel(spark, folder))

@@ -181,3 +181,11 @@ SELECT rule, n_rows, (SELECT n_clean FROM k) AS n_clean FROM (
   UNION ALL SELECT 'class_pair', coalesce(sum(copies) FILTER (WHERE r_class_pair), 0)::BIGINT FROM c
   UNION ALL SELECT 'repeat', coalesce(sum(copies - 1) FILTER (WHERE r_repeat), 0)::BIGINT FROM c)
 """
+
+MONTHLY_RATE_SEASONALITY_INDEX_SQL = f"""
+SELECT district_id, month, n, s / n AS month_mean, sum(s) OVER w / sum(n) OVER w AS district_mean,
+  (s / n) / nullif(sum(s) OVER w / sum(n) OVER w, 0) AS seasonality_index
+FROM (SELECT district_id, month, count(*) AS n, sum(accident_rate) AS s
+      FROM ({_HIST}) WHERE accident_rate IS NOT NULL GROUP BY district_id, month)
+WINDOW w AS (PARTITION BY district_id)
+"""

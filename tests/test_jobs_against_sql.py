@@ -42,6 +42,7 @@ CASES = [
     ("box_stats", panel.monthly_rate_box_stats_job, panel_sql.MONTHLY_RATE_BOX_STATS_SQL),
     ("rolling", panel.rolling_30d_rate_job, panel_sql.ROLLING_30D_RATE_SQL),
     ("future_frame", panel.future_frame_job, panel_sql.FUTURE_FRAME_2025_SQL),
+    ("seasonality_index", panel.seasonality_index_job, panel_sql.MONTHLY_RATE_SEASONALITY_INDEX_SQL),
     ("split", panel.train_test_split_job, panel_sql.TRAIN_TEST_SPLIT_SQL),
     ("impute", panel.impute_train_medians_job, panel_sql.IMPUTE_TRAIN_MEDIANS_SQL),
     ("index_categories", panel.index_categories_job, panel_sql.INDEX_CATEGORIES_SQL),
