@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.functions.counts import bounded_rate
-from roadstat.functions.periods import is_valid_period
 from roadstat.operators.cleaning import (
     clean_collision_counts,
     drop_empty_columns,
@@ -222,11 +221,6 @@ def district_percentile_rank(table: DataFrame) -> DataFrame:
         "district_id", "year", "mean_rate", "pct_rank")
 
 
-def rate_sources_with_valid_periods(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Only the valid-period rows of every source (for stream and upsert jobs)."""
-    return {name: df.where(is_valid_period(PERIOD)) for name, df in raw.items()}
-
-
 # Jobs over a folder of tables: (spark, folder) -> DataFrame.
 
 def district_monthly_rates_job(spark: SparkSession, folder: str) -> DataFrame:
