@@ -9,6 +9,7 @@ fallback folder once through :func:`ensure_work_dir`.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,17 @@ def build_session(master: str | None = None, app_name: str = "roadstat",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir``."""
+    """The shared folder for written tables: ``spark.checkpoint.dir``.
+
+    A local-mode session (one machine) without the setting gets a fresh
+    temporary folder; on a cluster the setting is required, because a
+    machine-local folder is not visible to the other executors.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and spark.sparkContext.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="roadstat-work-")
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
