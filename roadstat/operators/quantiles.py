@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -98,19 +98,82 @@ def iqr_outliers(df: DataFrame, by: Sequence[str], numerator: str, denominator:
         *df.columns, "reason")
 
 
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                    slices: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Per group: n and the interpolated quantiles at ``probs`` (position p * (n - 1)).
+
+    Exact, without holding a group's distinct values in one buffer.  Each
+    group's values are cut into ``slices`` at sketch quantiles (equal values
+    always share a slice); rows are counted per slice, and only the slices
+    holding the target positions are sorted, in their own tasks, to read the
+    order statistics.  Output: the group columns, ``n`` and ``q`` (an array
+    in the order of ``probs``).
+    """
+    by = list(by)
+    v = F.col(value).cast("double")
+    rows = df.where(v.isNotNull()).select(*by, v.alias("__v"))
+    cuts = [i / slices for i in range(1, slices)]
+    bounds = rows.groupBy(*by).agg(F.percentile_approx("__v", cuts, accuracy).alias("__b"))
+    sliced = rows.join(bounds, by, "inner").select(
+        *by, "__v", F.size(F.filter("__b", lambda b: b < F.col("__v"))).alias("__s"))
+    counts = sliced.groupBy(*by, "__s").agg(F.count(F.lit(1)).alias("__c"))
+    lower = Window.partitionBy(*by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, "__s", "__c",
+                            F.coalesce(F.sum("__c").over(lower), F.lit(0)).alias("__o"),
+                            F.sum("__c").over(Window.partitionBy(*by)).alias("__n"))
+    targets = offsets.select(*by, "__n").distinct().select(
+        *by, "__n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"))
+    targets = targets.withColumn("__at", F.col("__p") * (F.col("__n") - 1)).select(
+        *by, "__n", "__i", "__at", F.explode(F.array_distinct(F.array(
+            F.floor("__at").cast("bigint"), F.ceil("__at").cast("bigint")))).alias("__pos"))
+    located = targets.join(offsets.select(*by, "__s", "__c", "__o"), by, "inner").where(
+        (F.col("__pos") >= F.col("__o")) & (F.col("__pos") < F.col("__o") + F.col("__c")))
+    wanted = located.select(*by, "__s").distinct()
+    in_slice = Window.partitionBy(*by, "__s").orderBy("__v")
+    ordered = (sliced.join(wanted, by + ["__s"], "left_semi")
+               .withColumn("__lp", F.row_number().over(in_slice) - 1))
+    picked = located.join(ordered, by + ["__s"], "inner").where(
+        F.col("__pos") == F.col("__o") + F.col("__lp")).select(*by, "__n", "__i", "__at", "__pos", "__v")
+    per_target = picked.groupBy(*by, "__n", "__i", "__at").agg(
+        F.min_by("__v", "__pos").alias("__a"), F.max_by("__v", "__pos").alias("__b"),
+        F.min("__pos").alias("__pa"))
+    q = F.col("__a") + (F.col("__at") - F.col("__pa")) * (F.col("__b") - F.col("__a"))
+    return per_target.groupBy(*by).agg(
+        F.first("__n").alias("n"),
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("__i"), q.alias("q")))),
+                    lambda x: x["q"]).alias("q"))
+
+
+def group_quantiles(rows: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                    max_distinct: int = 1_000_000) -> DataFrame:
+    """Exact interpolated quantiles per group, choosing the method by measured size.
+
+    One cheap pass estimates the largest number of distinct values in a
+    group.  Up to ``max_distinct`` the ``percentile`` aggregate (one count
+    per distinct value, merged map-side) is used; beyond it the sliced
+    :func:`exact_quantiles`, which never buffers a whole group.
+    """
+    widest = (rows.groupBy(*by).agg(F.approx_count_distinct(value).alias("d"))
+              .agg(F.max("d")).first()[0])
+    if widest is not None and widest > max_distinct:
+        return exact_quantiles(rows, by, value, probs)
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                 F.percentile(F.col(value), list(probs)).alias("q"))
+
+
 def box_stats(df: DataFrame, by: Sequence[str], value: str, multiplier: float = 1.5) -> DataFrame:
     """Box-plot statistics per group: n, quartiles, whiskers and outlier count.
 
     Whiskers are the most extreme values within the fences; outliers are
-    values beyond the whiskers.  Two passes: quartiles, then whiskers and
-    outliers with the group's fences attached.
+    values beyond the whiskers.  Quartiles are exact (:func:`group_quantiles`
+    picks a method that never buffers a very large group), then whiskers and
+    outliers come from one more pass with the group's fences attached.
     """
     v = F.col(value).cast("double")
     rows = df.where(v.isNotNull()).select(*by, v.alias("__v"))
-    q = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile("__v", [0.25, 0.5, 0.75]).alias("__q"))
-    q = q.select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                 F.col("__q")[2].alias("q3"))
+    q = group_quantiles(rows, by, "__v", [0.25, 0.5, 0.75])
+    q = q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                 F.col("q")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - F.lit(multiplier) * (F.col("q3") - F.col("q1"))) \
          .withColumn("__hi", F.col("q3") + F.lit(multiplier) * (F.col("q3") - F.col("q1")))
     fenced = rows.join(q.select(*by, "__lo", "__hi"), list(by), "inner")

@@ -42,3 +42,34 @@ def test_box_stats(spark):
     df = spark.createDataFrame([(1, float(v)) for v in (1, 2, 3, 4, 5, 6, 7, 8, 9, 100)], "m int, v double")
     r = box_stats(df, ["m"], "v").first()
     assert r["median"] == 5.5 and r["whisker_high"] == 9.0 and r["whisker_low"] == 1.0 and r["n_outliers"] == 1
+
+
+def test_exact_quantiles_match_percentile_with_ties(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from roadstat.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    data = [(int(g), float(v)) for g in range(3) for v in np.round(rng.normal(size=700 * (g + 1)), 1)]
+    data += [(3, 2.5)] + [(4, 1.0), (4, 1.0), (4, 3.0)]  # a single value; repeated values
+    df = spark.createDataFrame(data, "g long, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r["g"]: (r["n"], r["q"]) for r in exact_quantiles(df, ["g"], "v", probs, slices=16).collect()}
+    want = {r["g"]: (r["n"], r["q"]) for r in df.groupBy("g").agg(
+        F.count("v").alias("n"), F.percentile("v", probs).alias("q")).collect()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g][0] == want[g][0]
+        assert got[g][1] == pytest.approx(want[g][1], abs=1e-12)
+
+
+def test_group_quantiles_both_methods_agree(spark):
+    from roadstat.operators.quantiles import group_quantiles
+
+    df = spark.createDataFrame([(g, float(v % 97) / 7) for g in (1, 2) for v in range(500 * g)], "g long, v double")
+    small = {r["g"]: r["q"] for r in group_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    big = {r["g"]: r["q"] for r in group_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], max_distinct=10).collect()}
+    assert small.keys() == big.keys()
+    for g in small:
+        assert small[g] == pytest.approx(big[g], abs=1e-12)
