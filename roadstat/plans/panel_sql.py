@@ -32,17 +32,24 @@ def _type(c):
     return "string" if c == "date_str" else ("double" if c == "accident_rate" else "bigint")
 
 
+def _exact_var(c):
+    """Sample variance of an integer column from exact integer sums."""
+    return (f"CASE WHEN count({c}) >= 2 THEN (count({c})::HUGEINT * sum({c}::HUGEINT * {c}) "
+            f"- sum({c})::HUGEINT * sum({c}))::DOUBLE / (count({c})::HUGEINT * (count({c}) - 1))::DOUBLE END")
+
+
 DESCRIBE_PANEL_SQL = " UNION ALL ".join(
     (f"SELECT '{c}' AS column_name, '{_type(c)}' AS data_type, count({c}) AS n, "
      + ("NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value"
         if c == "date_str" else
-        f"avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min_value, "
-        f"max({c})::DOUBLE AS max_value")
+        (f"avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS stddev, " if c == "accident_rate" else
+         f"sum({c})::DOUBLE / count({c})::DOUBLE AS mean, sqrt({_exact_var(c)}) AS stddev, ")
+        + f"min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value")
      + " FROM indicator_panel") for c in PANEL_COLUMNS)
 
 DISPERSION_STATS_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count({c}) AS n, var_samp({c}::DOUBLE) AS variance, "
-    f"stddev_samp({c}::DOUBLE) AS stddev FROM indicator_panel" for c in _FEATURES)
+    f"SELECT '{c}' AS column_name, count({c}) AS n, {_exact_var(c)} AS variance, "
+    f"sqrt({_exact_var(c)}) AS stddev FROM indicator_panel" for c in _FEATURES)
 
 CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT district_id, '{c}' AS column_name, min({c})::DOUBLE AS value, count({c}) AS n FROM indicator_panel "
