@@ -243,6 +243,50 @@ def compare_predictions(test: DataFrame, forecasts: DataFrame) -> DataFrame:
     return out.select("segment", "method", "date", "n", "mean_value", "ci_low", "ci_high")
 
 
+# Backtest against the seasonal baseline ------------------------------------------
+
+def time_split(panel: DataFrame, test_year: int) -> DataFrame:
+    """Labelled, dated rows before ``test_year`` as 'train' and of that year as 'test'."""
+    rows = dated_rates(panel).where(F.col("year") <= test_year)
+    return rows.drop("year", "month").withColumn(
+        "split", F.when(F.year("date") == test_year, "test").otherwise("train"))
+
+
+def backtest_by_model(panel: DataFrame, test_year: int = 2024, rounds: int = 50,
+                      trees: int = 50) -> DataFrame:
+    """Per district and model, the error of forecasts for ``test_year``.
+
+    The forest and boosted trees are fitted on earlier rows only, with the
+    forecast's feature stages; 'seasonal' is the district's historical mean
+    for the calendar month, the exact baseline.  Test rows of a district
+    and month without history have no seasonal forecast and are scored for
+    the learned models only.
+    """
+    prepared = with_code_labels(impute_train_medians(time_split(panel, test_year)), CODES)
+    train = prepared.where(F.col("split") == "train")
+    feature_model = feature_pipeline(MODEL_FEATURES, CODES).fit(train)
+    featured = feature_model.transform(prepared).persist()
+    try:
+        fit_rows = featured.where(F.col("split") == "train")
+        rf = forest(RATE, trees=trees, prediction="rf").fit(fit_rows)
+        gbt = boosted_trees(RATE, rounds=rounds, prediction="gbt").fit(fit_rows)
+        test = gbt.transform(rf.transform(featured.where(F.col("split") == "test")))
+        seasonal = (train.groupBy("district_id", F.col("month").cast("int").alias("m"))
+                    .agg(F.avg(RATE).alias("seasonal")))
+        scored = test.select("district_id", F.col("month").cast("int").alias("m"), RATE, "rf", "gbt") \
+            .join(seasonal, ["district_id", "m"], "left")
+        long = melt(scored, ["district_id", RATE], ["rf", "gbt", "seasonal"], "model", "forecast")
+        err = long.where(F.col("forecast").isNotNull()).withColumn("e", F.col(RATE) - F.col("forecast"))
+        out = err.groupBy("district_id", "model").agg(
+            F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"),
+            F.avg(F.abs("e")).alias("mae"), F.avg("e").alias("bias"))
+        path = table_path(panel.sparkSession, "forecast_backtest")
+        out.write.parquet(path)
+    finally:
+        featured.unpersist()
+    return panel.sparkSession.read.parquet(path)
+
+
 # Feature importance ------------------------------------------------------------
 
 def importance_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -354,3 +398,7 @@ def rank_rate_drivers_job(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 def feature_importance_all_job(spark: SparkSession, folder: str) -> DataFrame:
     return rate_driver_importances(read_panel(spark, folder))
+
+
+def backtest_by_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest_by_model(read_panel(spark, folder))

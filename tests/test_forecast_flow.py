@@ -77,3 +77,14 @@ def test_importances_rank_planted_feature_first(synthetic_panel):
     assert len(imp) == 35 and imp[0]["feature"] == "vct_vehicle"
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
     assert all(r["importance"] >= 0 for r in imp)
+
+
+def test_backtest_by_model(spark, synthetic_panel):
+    from roadstat.plans.forecast import backtest_by_model
+
+    out = {(r["district_id"], r["model"]): r for r in backtest_by_model(synthetic_panel, 2024, rounds=5, trees=10).collect()}
+    assert {m for _, m in out} == {"rf", "gbt", "seasonal"}
+    for d in (1, 2, 3):
+        assert out[(d, "rf")]["n"] == 48 and out[(d, "seasonal")]["n"] == 48
+        # the planted signal is learnable, the seasonal mean is not
+        assert out[(d, "rf")]["rmse"] < out[(d, "seasonal")]["rmse"]
