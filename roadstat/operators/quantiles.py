@@ -104,9 +104,10 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
 
     Exact, without holding a group's distinct values in one buffer.  Each
     group's values are cut into ``slices`` at sketch quantiles (equal values
-    always share a slice); rows are counted per slice, and only the slices
-    holding the target positions are sorted, in their own tasks, to read the
-    order statistics.  Output: the group columns, ``n`` and ``q`` (an array
+    always share a slice); rows are counted per distinct value (combined
+    map-side, so heavy ties collapse early), and only the distinct values of
+    the slices holding the target positions are ordered to read the order
+    statistics.  Output: the group columns, ``n`` and ``q`` (an array
     in the order of ``probs``).
     """
     by = list(by)
@@ -116,7 +117,8 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     bounds = rows.groupBy(*by).agg(F.percentile_approx("__v", cuts, accuracy).alias("__b"))
     sliced = rows.join(bounds, by, "inner").select(
         *by, "__v", F.size(F.filter("__b", lambda b: b < F.col("__v"))).alias("__s"))
-    counts = sliced.groupBy(*by, "__s").agg(F.count(F.lit(1)).alias("__c"))
+    per_value = sliced.groupBy(*by, "__s", "__v").agg(F.count(F.lit(1)).alias("__k"))
+    counts = per_value.groupBy(*by, "__s").agg(F.sum("__k").alias("__c"))
     lower = Window.partitionBy(*by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "__s", "__c",
                             F.coalesce(F.sum("__c").over(lower), F.lit(0)).alias("__o"),
@@ -129,11 +131,15 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     located = targets.join(offsets.select(*by, "__s", "__c", "__o"), by, "inner").where(
         (F.col("__pos") >= F.col("__o")) & (F.col("__pos") < F.col("__o") + F.col("__c")))
     wanted = located.select(*by, "__s").distinct()
-    in_slice = Window.partitionBy(*by, "__s").orderBy("__v")
-    ordered = (sliced.join(wanted, by + ["__s"], "left_semi")
-               .withColumn("__lp", F.row_number().over(in_slice) - 1))
+    # Distinct values of the wanted slices with the count of rows below each:
+    # ties are counted, never sorted row by row.
+    earlier = Window.partitionBy(*by, "__s").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = (per_value.join(wanted, by + ["__s"], "left_semi")
+               .withColumn("__below", F.coalesce(F.sum("__k").over(earlier), F.lit(0))))
+    start = F.col("__o") + F.col("__below")
     picked = located.join(ordered, by + ["__s"], "inner").where(
-        F.col("__pos") == F.col("__o") + F.col("__lp")).select(*by, "__n", "__i", "__at", "__pos", "__v")
+        (F.col("__pos") >= start) & (F.col("__pos") < start + F.col("__k"))).select(
+        *by, "__n", "__i", "__at", "__pos", "__v")
     per_target = picked.groupBy(*by, "__n", "__i", "__at").agg(
         F.min_by("__v", "__pos").alias("__a"), F.max_by("__v", "__pos").alias("__b"),
         F.min("__pos").alias("__pa"))
