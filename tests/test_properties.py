@@ -16,6 +16,10 @@ from roadstat.operators.timeseries import rolling_time_mean
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 MONTHS = [dt.date(2020, m, 1) for m in (1, 2, 3)]
 
+def _nulls_last(row):
+    return tuple((x is None, x if x is not None else 0) for x in row)
+
+
 rows_strategy = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(MONTHS), st.integers(0, 4)), max_size=12)
 
 
@@ -31,8 +35,7 @@ def test_outer_merge_equals_brute_force(spark, a, b, c):
     for d, m in keys:
         parts = [[v for dd, mm, v in sets[n] if (dd, mm) == (d, m)] or [None] for n in ("a", "b", "c")]
         want += [(d, m, *combo) for combo in product(*parts)]
-    key = lambda r: tuple((x is None, x if x is not None else 0) for x in r)
-    assert sorted(got, key=key) == sorted(want, key=key)
+    assert sorted(got, key=_nulls_last) == sorted(want, key=_nulls_last)
 
 
 @SETTINGS
