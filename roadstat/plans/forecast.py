@@ -161,8 +161,8 @@ _MODELS: dict[tuple, ForecastModels] = {}
 
 
 def forecast_models(spark: SparkSession, folder: str) -> ForecastModels:
-    """Fitted models for a folder's panel, fitted once per session and folder."""
-    key = (id(spark), folder)
+    """Fitted models for a folder's panel, fitted once per application and folder."""
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _MODELS:
         _MODELS[key] = fit_forecast_models(spark, read_panel(spark, folder))
     return _MODELS[key]
