@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadstat.llm.components import connected_components
 from roadstat.llm.tables import stored
-from roadstat.llm.words import shingle_hashes, word_blocks
+from roadstat.llm.words import shingle_hashes, text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
 WIDTH = 5  # words in a shingle
@@ -47,13 +47,16 @@ def sketch_documents(docs: DataFrame, width: int = WIDTH, size: int = SKETCH) ->
     """``doc_id, n_shingles, set_id, sketch`` of every document; equal sets have equal ids."""
 
     def sketch(batches):
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), width))
-            kept = [s[:size] for s in sets]
+        for batch in text_slices(batches):
+            counts, digests, kept = [], [], []
+            for shingles in shingle_sets(batch.column("text"), width):
+                counts.append(len(shingles))
+                digests.append(_digest(shingles))
+                kept.append(shingles[:size].copy())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_digest(s) for s in sets], pa.binary()),
+                pa.array(counts, pa.int64()),
+                pa.array(digests, pa.binary()),
                 pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum([len(s) for s in kept])]).astype(np.int32),
                     np.concatenate([*kept, np.empty(0, np.uint64)]).view(np.int64)),
@@ -172,7 +175,7 @@ def similar_links(docs: DataFrame, groups: DataFrame, width: int = WIDTH, percen
     """
 
     def full_sets(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)],
                                                   pa.binary())], names=["doc_id", "shingles"])

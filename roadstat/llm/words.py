@@ -7,7 +7,7 @@ so whole columns can be split on their bytes without decoding them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,13 +65,26 @@ class WordBlock:
 
 
 def byte_column(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and bytes of a text column; a null counts as an empty text."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    """Offsets and bytes of a text or binary column; a null counts as empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     return offsets, np.frombuffer(data or b"", dtype=np.uint8)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+                slice_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds about ``slice_bytes`` of text, or one row."""
+    for batch in batches:
+        offsets, _ = byte_column(batch.column(column))
+        row = 0
+        while row < batch.num_rows:
+            last = int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1
+            last = min(max(last, row + 1), batch.num_rows)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 20) -> Iterator[WordBlock]:
     """Split a text column into words, about ``block_bytes`` of text at a time.
 
@@ -112,3 +125,10 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(1, width):
         total = total + words[i: len(words) - width + 1 + i] * _ORDER[i]
     return mix(total)
+
+
+def run_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of words from ``first`` up to, but without, ``last``."""
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power_table("up", _BASE, len(words) + 1)[:-1][:len(words)], out=sums[1:])
+    return mix((sums[last] - sums[first]) * _power_table("down", _INVERSE, len(words) + 1)[first])
