@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstat.llm.tables import in_small_batches
 from roadstat.llm.words import shingle_hashes, text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
@@ -158,7 +159,7 @@ def _search_shard(docs: DataFrame, items: DataFrame, threshold: float, overlap:
                 *(pa.array([v[i] for v in found.values()], pa.float64()) for i in range(3))],
                 names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstat.llm.tables import in_small_batches
 from roadstat.llm.words import text_slices
 from roadstat.sources.tables import table_location
 
@@ -186,7 +187,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())],
                                              names=["doc_id", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(encode, "doc_id long, tokens binary")
 
 

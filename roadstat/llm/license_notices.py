@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstat.llm.tables import in_small_batches
 from roadstat.llm.words import text_slices
 from roadstat.sources.tables import table_location
 
@@ -130,7 +131,7 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, c
                                               enumerate((pa.int64(), pa.string(), pa.float64(), pa.string()))],
                                              names=["doc_id", "license", "coverage", "notice"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(search, "doc_id long, license string, coverage double, notice string")
 
 

@@ -13,13 +13,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstat.llm.components import connected_components
-from roadstat.llm.tables import stored
+from roadstat.llm.tables import in_small_batches, stored
 from roadstat.llm.words import shingle_hashes, text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
@@ -62,11 +61,11 @@ def sketch_documents(docs: DataFrame, width: int = WIDTH, size: int = SKETCH) ->
                     np.concatenate([*kept, np.empty(0, np.uint64)]).view(np.int64)),
             ], names=["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def _prefix_length(percent: int, size: int, deviations: float) -> F.Column:
+def _prefix_length(percent: int, size: int, deviations: float) -> Column:
     """How many of its rarest retained values a document must list.
 
     A similar document lacks at most the rest of a full set.  Of a sketch, it
@@ -103,27 +102,39 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT, size: int = SKETCH
                                                     "members")
 
 
-def _preselected(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose id may be among the wanted ones, by a bit table of fixed size.
+def _bit_table(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit set for the hash of every id."""
+    bit = _bit(F.col("doc_id"))
+    words = ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
+def _bit(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
 
-    The table saves shuffling the texts that nobody asks for.  It may let
-    others pass, so a join must follow.
+def full_sets(docs: DataFrame, wanted: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``doc_id, shingles`` of the wanted documents, and of a few others that a join must remove.
+
+    A bit table selects the documents, which saves shuffling the texts that
+    nobody asks for.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("word")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(_bit_table(wanted))
 
-    def select(batches):
-        for batch in batches:
-            at = batch.column("bit").to_numpy(zero_copy_only=False)
+    def read(batches):
+        for batch in text_slices(batches):
+            at = batch.column("bit").to_numpy()
             hit = (shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1
-            yield batch.filter(pa.array(hit.astype(bool))).select(["doc_id", "text"])
+            batch = batch.filter(pa.array(hit.astype(bool)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)],
+                                                  pa.binary())], names=["doc_id", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null") \
-        .select("doc_id", "text", bit.alias("bit")).mapInArrow(select, "doc_id long, text string")
+        .select("doc_id", "text", _bit(F.col("doc_id")).alias("bit")).mapInArrow(read, "doc_id long, shingles binary")
 
 
 def _estimates(sketch: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
@@ -174,27 +185,21 @@ def similar_links(docs: DataFrame, groups: DataFrame, width: int = WIDTH, percen
     of blocks is a task of its own, so a group of any size is compared whole.
     """
 
-    def full_sets(batches):
-        for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)],
-                                                  pa.binary())], names=["doc_id", "shingles"])
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
-        one, low, high = rows["block"].to_numpy(), rows["low"].iloc[0], rows["high"].iloc[0]
-        links = linked_within(sets, one == low, one == high, percent, size, deviations)
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows["shingles"]]
+        own, low, high = rows["block"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
+        links = linked_within(sets, own == low, own == high, percent, size, deviations)
         ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
+        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
+                         "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
     blocks = F.ceil(F.col("members") / block).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return _preselected(docs, groups).mapInArrow(full_sets, "doc_id long, shingles binary") \
-        .join(groups, "doc_id") \
+    return full_sets(docs, groups, width).join(groups, "doc_id") \
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks).cast("int")).withColumn("other", other) \
         .select("doc_id", "shingles", "group", "block", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high")) \
-        .groupBy("group", "low", "high").applyInPandas(compare, "a long, b long")
+        .groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, size: int = SKETCH,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstat.llm.quality_rules import repeated_words
+from roadstat.llm.tables import in_small_batches
 from roadstat.llm.words import text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
@@ -81,7 +82,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> NeighbourMo
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"),
                                               pa.array(counts, pa.binary())], names=["doc_id", "quality", "roots"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text") \
         .mapInArrow(count, "doc_id long, quality int, roots binary").toArrow().sort_by([("doc_id", "ascending")])
     roots = np.frombuffer(b"".join(rows["roots"].to_pylist()), dtype=np.float16).astype(np.float32)
@@ -95,7 +96,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     other columns stay; own columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size depends on the constants above only
-    docs = docs.drop("score", "predicted")
+    docs = in_small_batches(docs).drop("score", "predicted")
     text = docs.columns.index("text")
 
     def score(batches):

@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.llm.tables import stored
+from roadstat.llm.tables import in_small_batches, stored
 from roadstat.llm.words import mix, text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
@@ -53,7 +53,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("stratum"), *map(pa.array, values)],
                                              names=["doc_id", "stratum", *names])
 
-    return docs.mapInArrow(measure, "doc_id long, stratum string, " + ", ".join(f"{n} long" for n in names))
+    return in_small_batches(docs).mapInArrow(measure, "doc_id long, stratum string, " + ", ".join(f"{n} long" for n in names))
 
 
 def repeated_words(block, width: int = 3) -> np.ndarray:
@@ -83,7 +83,7 @@ def binomial_tail(hits: int, trials: int, chance: float) -> float:
     return float(min(1.0, np.exp(logs - logs.max()).sum() * np.exp(logs.max())))
 
 
-def _step(value: F.Column, steps: int) -> F.Column:
+def _step(value: Column, steps: int) -> Column:
     return F.ceil(value * steps).cast("int")
 
 

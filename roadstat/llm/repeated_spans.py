@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.llm.tables import stored
+from roadstat.llm.tables import in_small_batches, stored
 from roadstat.llm.words import WordBlock, byte_column, run_hashes, text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
@@ -83,7 +83,7 @@ def repeated_runs(docs: DataFrame, run: int = RUN, longest: int = LONGEST, fewes
                 [batch.column("doc_id").take(pa.array(ids)), pa.array(np.concatenate(values).view(np.int64)),
                  pa.array(np.concatenate(places).astype(np.int32))], names=["doc_id", "hash", "run"])
 
-    runs = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    runs = stored(in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
                   .mapInArrow(hash_runs, "doc_id long, hash long, run int"), "sentence-runs")
     first = runs.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
         .where("first_id < last_id").drop("last_id")

@@ -6,11 +6,11 @@ import re
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstat.llm.components import connected_components
-from roadstat.llm.tables import stored
+from roadstat.llm.tables import in_small_batches, stored
 from roadstat.llm.words import text_slices
 from roadstat.sources.tables import table_location
 
@@ -49,23 +49,23 @@ def page_links(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(targets, pa.string())],
                                              names=["url", "target"])
 
-    return pages.select("url", "html").where("url is not null") \
+    return in_small_batches(pages).select("url", "html").where("url is not null") \
         .where(F.col("html").rlike(r"(?i)<(link|meta)[^>]*(canonical|refresh)")) \
         .mapInArrow(find, "url string, target string").where("target is not null")
 
 
-def _without_fragment(url: str) -> F.Column:
+def _without_fragment(url: str) -> Column:
     return F.substring_index(url, "#", 1)
 
 
-def address_parts(url: str = "url") -> tuple[F.Column, F.Column]:
+def address_parts(url: str = "url") -> tuple[Column, Column]:
     """Host (A to Z in lower case) and path of an address; both empty without ``://``."""
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     host = F.translate(F.regexp_extract(url, pattern, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, pattern, 2), F.lit(""))
 
 
-def matching_rule(host: F.Column, path: F.Column, rules: list[tuple[str, str]]) -> F.Column:
+def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """The longest rule that fits, as ``struct<verdict, rule>``, or null.
 
     A rule fits its host and all subdomains if the path starts with its path.

@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.llm.tables import stored
+from roadstat.llm.tables import in_small_batches, stored
 from roadstat.llm.words import text_slices
 from roadstat.session import table_path
 from roadstat.sources.tables import table_location
@@ -97,7 +97,7 @@ def write_archives(records: DataFrame, folder: str, chunk: int = CHUNK) -> DataF
         else:
             system.delete_file(f"{root}/{name}")
 
-    return stored(records.select("record_id", "uri", "payload", "digest", "refers_to")
+    return stored(in_small_batches(records).select("record_id", "uri", "payload", "digest", "refers_to")
                   .mapInArrow(write, "archive string, records long"), "archives")
 
 
