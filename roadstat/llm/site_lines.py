@@ -49,12 +49,15 @@ def remove_spread_lines(docs: DataFrame, sites: int = SITES, error: float = ERRO
         .where(F.col("doc_id").isNotNull() & line.rlike(r"^\S+(\s+\S+){%d}" % (words - 1))) \
         .select("doc_id", "source", "at", F.xxhash64(line, F.length(line)).alias("line_id"))
     lines = stored(lines, "lines")
+    spread = "spread_lines"
+    while spread in docs.columns:
+        spread += "_"
     gone = lines.join(spread_lines(lines, sites, error, margin), "line_id").where("doc_id > first_doc") \
-        .groupBy("doc_id").agg(F.collect_set("at").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_gone", at))
+        .groupBy("doc_id").agg(F.collect_set("at").alias(spread))
+    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(spread, at))
     return docs.join(gone, "doc_id", "left") \
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))) \
-        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone")
+        .withColumn("text", F.when(F.col(spread).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))) \
+        .withColumn("n_removed", F.coalesce(F.size(spread), F.lit(0))).drop(spread)
 
 
 def site_lines_job(spark: SparkSession, folder: str) -> DataFrame:
