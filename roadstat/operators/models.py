@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,12 +119,15 @@ def with_code_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select("*", *[F.col(c).cast("string").alias(f"{c}__label") for c in columns])
 
 
-def feature_pipeline(numeric: Sequence[str], codes: Sequence[str], output: str = "features") -> Pipeline:
+def feature_pipeline(numeric: Sequence[str], codes: Sequence[str], output: str = "features",
+                     indexer: StringIndexer | StringIndexerModel | None = None) -> Pipeline:
     """Index codes, assemble numeric features and code indexes, then standardise
-    (training mean and sample deviation; a constant feature becomes 0)."""
+    (training mean and sample deviation; a constant feature becomes 0).
+
+    The codes are indexed by frequency in the fitted rows, or by ``indexer``."""
     inputs = list(numeric) + [f"{c}_index" for c in codes]
     return Pipeline(stages=[
-        code_indexer(codes),
+        indexer or code_indexer(codes),
         VectorAssembler(inputCols=inputs, outputCol="__raw", handleInvalid="keep"),
         StandardScaler(inputCol="__raw", outputCol=output, withMean=True, withStd=True),
     ])

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadstat.operators.quantiles import exact_quantiles
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric columns in table order, less ``exclude``."""
@@ -22,44 +24,6 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
 
 
-def _integral(dtype) -> bool:
-    return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
-
-
-def mean_of(c, dtype):
-    """Mean; for integer columns the exact integer sum divided by the count
-    (falling back to a floating-point mean if the sum overflows 64 bits)."""
-    if _integral(dtype):
-        exact = F.try_sum(c.cast("bigint"))
-        return F.coalesce(exact.cast("double") / F.count(c).cast("double"), F.avg(c.cast("double")))
-    return F.avg(c.cast("double"))
-
-
-DEC = "decimal(38,0)"
-
-
-def variance_of(c, dtype):
-    """Sample variance (divisor n - 1), null below two values.
-
-    For integer columns it comes from exact 64-bit sums of x and x^2,
-    combined once per group as (n * sum(x^2) - sum(x)^2) / (n * (n - 1)) in
-    38-digit decimals and converted to double once, so the result does not
-    depend on summation order or partitioning.  If a square or a sum
-    overflows 64 bits, the streaming floating-point variance is used.
-    """
-    if not _integral(dtype):
-        return F.var_samp(c.cast("double"))
-    x = c.cast("bigint")
-    squares = F.try_multiply(x, x)
-    s1, s2 = F.try_sum(x), F.try_sum(squares)
-    n = F.count(c)
-    complete = s1.isNotNull() & s2.isNotNull() & (F.count(squares) == n)
-    nd = n.cast(DEC)
-    numerator = nd * s2.cast(DEC) - s1.cast(DEC) * s1.cast(DEC)
-    exact = numerator.cast("double") / (nd * (nd - F.lit(1).cast(DEC))).cast("double")
-    return F.when(n >= 2, F.when(complete, exact).otherwise(F.var_samp(x.cast("double"))))
-
-
 def describe(df: DataFrame) -> DataFrame:
     """Per column: type, non-null count, mean, sample stddev, min and max."""
     aggs, rows = [], []
@@ -69,8 +33,8 @@ def describe(df: DataFrame) -> DataFrame:
         numeric = isinstance(f.dataType, T.NumericType)
         if numeric:
             d = c.cast("double")
-            aggs += [mean_of(c, f.dataType).alias(f"a{i}"),
-                     F.sqrt(variance_of(c, f.dataType)).alias(f"s{i}"),
+            aggs += [F.avg(d).alias(f"a{i}"),
+                     F.stddev_samp(d).alias(f"s{i}"),
                      F.min(d).alias(f"lo{i}"), F.max(d).alias(f"hi{i}")]
         none = F.lit(None).cast("double")
         rows.append(F.struct(
@@ -84,9 +48,8 @@ def describe(df: DataFrame) -> DataFrame:
 def dispersion(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: non-null count, sample variance and standard deviation."""
     aggs, rows = [], []
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
     for i, c in enumerate(columns):
-        aggs += [F.count(F.col(c)).alias(f"n{i}"), variance_of(F.col(c), types[c]).alias(f"v{i}")]
+        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.var_samp(F.col(c).cast("double")).alias(f"v{i}")]
         rows.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
                              F.col(f"v{i}").alias("variance"),
                              F.sqrt(F.col(f"v{i}")).alias("stddev")))
@@ -120,13 +83,17 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
 
 
 def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-    """Exact lower median (rank ceil(n / 2)) of each column, in one pass.
+    """Exact lower median (rank ceil(n / 2)) of each column.
 
-    Returns a small dict (one value per column) for use as literals.
+    All columns are laid out as (column, value) rows, whose distinct values are
+    counted and sliced over many tasks.  Returns a small dict (one value per
+    column, null for a column without values) for use as literals.
     """
-    row = df.agg(*[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(c)
-                   for c in columns]).first()
-    return {c: row[c] for c in columns}
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                          for c in columns])))
+    found = {r["column"]: r["q"][0] for r in exact_quantiles(values, ["column"], "value", [0.5], observed=True).collect()}
+    whole = {f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType)}
+    return {c: int(found[c]) if c in whole and c in found else found.get(c) for c in columns}
 
 
 def _comoment_partials(names: Sequence[str], centers: Sequence[float]):

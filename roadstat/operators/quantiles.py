@@ -99,7 +99,7 @@ def iqr_outliers(df: DataFrame, by: Sequence[str], numerator: str, denominator:
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    slices: int = 64, accuracy: int = 10000) -> DataFrame:
+                    slices: int = 64, accuracy: int = 10000, observed: bool = False) -> DataFrame:
     """Per group: n and the interpolated quantiles at ``probs`` (position p * (n - 1)).
 
     Exact, without holding a group's distinct values in one buffer.  Each
@@ -108,7 +108,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     map-side, so heavy ties collapse early), and only the distinct values of
     the slices holding the target positions are ordered to read the order
     statistics.  Output: the group columns, ``n`` and ``q`` (an array
-    in the order of ``probs``).
+    in the order of ``probs``).  With ``observed``, a quantile between two values is the lower one.
     """
     by = list(by)
     v = F.col(value).cast("double")
@@ -143,41 +143,23 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     per_target = picked.groupBy(*by, "__n", "__i", "__at").agg(
         F.min_by("__v", "__pos").alias("__a"), F.max_by("__v", "__pos").alias("__b"),
         F.min("__pos").alias("__pa"))
-    q = F.col("__a") + (F.col("__at") - F.col("__pa")) * (F.col("__b") - F.col("__a"))
+    q = F.col("__a") if observed else F.col("__a") + (F.col("__at") - F.col("__pa")) * (F.col("__b") - F.col("__a"))
     return per_target.groupBy(*by).agg(
         F.first("__n").alias("n"),
         F.transform(F.array_sort(F.collect_list(F.struct(F.col("__i"), q.alias("q")))),
                     lambda x: x["q"]).alias("q"))
 
 
-def group_quantiles(rows: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    max_distinct: int = 1_000_000) -> DataFrame:
-    """Exact interpolated quantiles per group, choosing the method by measured size.
-
-    One cheap pass estimates the largest number of distinct values in a
-    group.  Up to ``max_distinct`` the ``percentile`` aggregate (one count
-    per distinct value, merged map-side) is used; beyond it the sliced
-    :func:`exact_quantiles`, which never buffers a whole group.
-    """
-    widest = (rows.groupBy(*by).agg(F.approx_count_distinct(value).alias("d"))
-              .agg(F.max("d")).first()[0])
-    if widest is not None and widest > max_distinct:
-        return exact_quantiles(rows, by, value, probs)
-    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile(F.col(value), list(probs)).alias("q"))
-
-
 def box_stats(df: DataFrame, by: Sequence[str], value: str, multiplier: float = 1.5) -> DataFrame:
     """Box-plot statistics per group: n, quartiles, whiskers and outlier count.
 
     Whiskers are the most extreme values within the fences; outliers are
-    values beyond the whiskers.  Quartiles are exact (:func:`group_quantiles`
-    picks a method that never buffers a very large group), then whiskers and
-    outliers come from one more pass with the group's fences attached.
+    values beyond the whiskers.  Quartiles are exact
+    (:func:`exact_quantiles`); whiskers and outliers come from one more pass with the group's fences attached.
     """
     v = F.col(value).cast("double")
     rows = df.where(v.isNotNull()).select(*by, v.alias("__v"))
-    q = group_quantiles(rows, by, "__v", [0.25, 0.5, 0.75])
+    q = exact_quantiles(rows, by, "__v", [0.25, 0.5, 0.75])
     q = q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - F.lit(multiplier) * (F.col("q3") - F.col("q1"))) \

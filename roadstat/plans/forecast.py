@@ -22,7 +22,7 @@ from roadstat.operators.features import fill_median
 from roadstat.operators.intervals import mean_interval
 from roadstat.operators.models import (
     LinearFit,
-    boosted_trees,
+    boosted_trees, code_indexer,
     feature_names,
     feature_pipeline,
     fit_kmeans,
@@ -161,10 +161,13 @@ _MODELS: dict[tuple, ForecastModels] = {}
 
 
 def forecast_models(spark: SparkSession, folder: str) -> ForecastModels:
-    """Fitted models for a folder's panel, fitted once per application and folder."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Fitted models for a folder's panel, fitted again when its files have changed."""
+    panel = read_panel(spark, folder)
+    files = panel.select("_metadata.file_path", "_metadata.file_modification_time").groupBy().agg(
+        F.max("file_modification_time"), F.count("*"), F.approx_count_distinct("file_path"))
+    key = (spark.sparkContext.applicationId, folder, *files.first())
     if key not in _MODELS:
-        _MODELS[key] = fit_forecast_models(spark, read_panel(spark, folder))
+        _MODELS[key] = fit_forecast_models(spark, panel)
     return _MODELS[key]
 
 
@@ -297,9 +300,13 @@ def importance_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def rate_driver_importances(panel: DataFrame, trees: int = 20, bins: int = 100,
                             seed: int = 42) -> DataFrame:
-    """Importance of each feature for the rate from a forest fitted on all usable rows."""
+    """Importance of each feature for the rate from a forest fitted on all usable rows.
+
+    The class codes are indexed by their frequency in the whole panel.
+    """
+    indexer = code_indexer(CODES).fit(with_code_labels(panel, CODES))
     rows, numeric = importance_features(panel)
-    pipeline_model = feature_pipeline(numeric, CODES).fit(rows)
+    pipeline_model = feature_pipeline(numeric, CODES, indexer=indexer).fit(rows)
     featured = pipeline_model.transform(rows)
     model = forest(RATE, trees=trees, depth=5, bins=bins, seed=seed).fit(featured)
     return importance_table(model.featureImportances, feature_names(numeric, CODES), panel.sparkSession)

@@ -242,10 +242,7 @@ def future_frame(panel: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
 
 def panel_sample(spark: SparkSession, folder: str, cap: int = 5000, seed: int = 42) -> DataFrame:
     """About ``cap`` panel rows, repeatable, each stored row drawn independently."""
-    scan = read_panel(spark, folder)
-    located = scan.select("*", F.col("_metadata.file_name").alias("__file"),
-                          F.col("_metadata.row_index").alias("__row"))
-    return capped_sample(located, cap, seed, ["__file", "__row"]).drop("__file", "__row")
+    return capped_sample(read_panel(spark, folder), cap, seed)
 
 
 def train_test_split(panel: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION,
@@ -289,9 +286,15 @@ def parse_panel_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_declared_panel_job(spark: SparkSession, folder: str,
-                            name: str = "indicator_panel_declared") -> DataFrame:
-    """Create the named table with the declared schema and load every panel row."""
+                            name: str = "indicator_panel_declared", overwrite: bool = True) -> DataFrame:
+    """Create the named table with the declared schema and load every panel row.
+
+    A table of that name is replaced, or left as it is with an error if
+    ``overwrite`` is false.
+    """
     if spark.catalog.tableExists(name):
+        if not overwrite:
+            raise ValueError(f"table {name} already exists")
         spark.sql(f"DROP TABLE {name}")
     return load_declared_table(spark, read_panel(spark, folder), name, table_path(spark, name))
 

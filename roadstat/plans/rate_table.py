@@ -175,8 +175,8 @@ def approx_quartile_fences(raw: Mapping[str, DataFrame], multiplier: float = 1.5
 
 def iqr_outlier_months(raw: Mapping[str, DataFrame], multiplier: float = 1.5) -> DataFrame:
     """Joined rows the outlier filter drops, with the reason."""
-    out = iqr_outliers(merged_rows(raw).checkpoint(eager=True), ["district_id"], NUMERATOR, DENOMINATOR,
-                       multiplier)
+    merged = merged_rows(raw).select("district_id", "date", CLASS_CODE, PAIR_CODE, NUMERATOR, DENOMINATOR)
+    out = iqr_outliers(merged.checkpoint(), ["district_id"], NUMERATOR, DENOMINATOR, multiplier)
     return out.select("district_id", "date", CLASS_CODE, PAIR_CODE, NUMERATOR, DENOMINATOR, "reason")
 
 
@@ -214,9 +214,10 @@ def top_districts(table: DataFrame, k: int = 10) -> DataFrame:
 def district_percentile_rank(table: DataFrame) -> DataFrame:
     """Each district's percentile rank among the year's mean rates (ties share a rank).
 
-    Ranked by range partitioning, so no task sorts all districts of a year.
+    Ranked by range partitioning, so no task sorts all districts of a year.  The
+    means are computed once, so that a row always finds its own mean again.
     """
-    means = district_year_means(table)
+    means = district_year_means(table).checkpoint()
     return percent_rank_within(means, "year", "mean_rate").select(
         "district_id", "year", "mean_rate", "pct_rank")
 

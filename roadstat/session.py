@@ -62,11 +62,9 @@ def work_dir(spark: SparkSession) -> str:
 
 def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
     """Use ``spark.checkpoint.dir`` if set, else set it to ``fallback``."""
-    try:
-        return work_dir(spark)
-    except RuntimeError:
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(fallback)
-        return work_dir(spark)
+    return work_dir(spark)
 
 
 def table_path(spark: SparkSession, name: str) -> str:

@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 from roadstat.functions.counts import parse_count
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header, every column as text; a leading BOM is dropped."""
+def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV with a header, every column as text; a leading BOM is dropped.
+
+    A quote inside a quoted value is doubled.  ``multi_line`` reads values with
+    line breaks, at the price that a file is no longer split over tasks.
+    """
     df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+          .option("encoding", "UTF-8").option("escape", '"').option("multiLine", multi_line).option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = [c.lstrip("\ufeff").strip().strip('"') for c in df.columns]
     return df.toDF(*renamed)
 
 
 def read_clean_csv(spark: SparkSession, path: str, count_columns: Iterable[str],
-                   lower_case: bool = True) -> DataFrame:
+                   lower_case: bool = True, multi_line: bool = False) -> DataFrame:
     """Read CSV and parse the count columns to bigint (nulls for NA tokens)."""
-    df = read_text_csv(spark, path)
+    df = read_text_csv(spark, path, multi_line)
     if lower_case:
         df = df.toDF(*[c.lower() for c in df.columns])
     counts = set(count_columns)
@@ -44,6 +48,6 @@ def read_inferred_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     """Write CSV part files with a header row, one file per partition."""
-    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

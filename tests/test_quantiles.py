@@ -62,14 +62,3 @@ def test_exact_quantiles_match_percentile_with_ties(spark):
     for g in want:
         assert got[g][0] == want[g][0]
         assert got[g][1] == pytest.approx(want[g][1], abs=1e-12)
-
-
-def test_group_quantiles_both_methods_agree(spark):
-    from roadstat.operators.quantiles import group_quantiles
-
-    df = spark.createDataFrame([(g, float(v % 97) / 7) for g in (1, 2) for v in range(500 * g)], "g long, v double")
-    small = {r["g"]: r["q"] for r in group_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
-    big = {r["g"]: r["q"] for r in group_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], max_distinct=10).collect()}
-    assert small.keys() == big.keys()
-    for g in small:
-        assert small[g] == pytest.approx(big[g], abs=1e-12)

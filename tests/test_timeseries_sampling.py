@@ -39,12 +39,12 @@ def test_hash_uniform_range(spark):
 
 def test_capped_sample(spark):
     small = spark.range(50)
-    assert capped_sample(small, 100, 42, ["id"]).count() == 50
+    assert capped_sample(small, 100, 42).count() == 50
     big = spark.range(100000)
-    n = capped_sample(big, 5000, 42, ["id"]).count()
+    n = capped_sample(big, 5000, 42).count()
     assert 4750 <= n <= 5250
-    again = capped_sample(big.repartition(7), 5000, 42, ["id"])
-    assert sorted(r[0] for r in again.collect()) == sorted(r[0] for r in capped_sample(big, 5000, 42, ["id"]).collect())
+    again = capped_sample(big.repartition(7), 5000, 42)
+    assert sorted(r[0] for r in again.collect()) == sorted(r[0] for r in capped_sample(big, 5000, 42).collect())
 
 
 def test_mean_interval_and_bootstrap(spark):
