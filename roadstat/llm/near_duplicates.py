@@ -65,17 +65,18 @@ def sketch_documents(docs: DataFrame, width: int = WIDTH, size: int = SKETCH) ->
         .mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def _prefix_length(percent: int, size: int, deviations: float) -> Column:
-    """How many of its rarest retained values a document must list.
+def _least_overlap(percent: int, size: int, deviations: float) -> Column:
+    """How many retained values a document shares at least with any similar one.
 
-    A similar document lacks at most the rest of a full set.  Of a sketch, it
-    may lack more by chance; the allowance covers ``deviations`` standard
-    deviations.
+    A full set shares its part of ``percent``, without what the other's sketch
+    may have dropped.  Of a sketch, less may be shared by chance; the allowance
+    covers ``deviations`` standard deviations.
     """
     share = percent / 100
-    overlap = math.floor(size * share - deviations * math.sqrt(size * share * (1 - share)))
     n = F.col("n_shingles")
-    return F.when(n <= size, n - F.ceil(n * percent / 100) + 1).otherwise(size - overlap + 1)
+    dropped = F.greatest(F.floor(n * 100 / percent) - size, F.lit(0))
+    return F.when(n <= size, F.ceil(n * percent / 100) - dropped) \
+        .otherwise(math.floor(size * share - deviations * math.sqrt(size * share * (1 - share))))
 
 
 def candidate_groups(sets: DataFrame, percent: int = PERCENT, size: int = SKETCH,
@@ -86,12 +87,12 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT, size: int = SKETCH
     passages that very many documents share bring nobody together.  Two sets
     that share none of these values cannot be similar.
     """
-    values = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
+    values = sets.select("doc_id", _least_overlap(percent, size, deviations).alias("overlap"),
+                         F.explode("sketch").alias("value"))
     repeated = values.groupBy("value").count().where("count > 1")
-    shared = values.join(repeated, "value").groupBy("doc_id", "n_shingles") \
+    shared = values.join(repeated, "value").groupBy("doc_id", "overlap") \
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"))
-    alone = F.least(F.col("n_shingles"), F.lit(size)) - F.size("values")
-    length = F.greatest(_prefix_length(percent, size, deviations) - alone, F.lit(0)).cast("int")
+    length = F.greatest(F.size("values") - F.col("overlap") + 1, F.lit(0)).cast("int")
     lists = stored(shared.select("doc_id", F.explode(F.slice("values", F.lit(1), length)).alias("entry"))
                    .select("doc_id", F.col("entry.value").alias("value")), "sketch-lists")
     first = lists.groupBy("value").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
@@ -218,13 +219,13 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     """
     sketches = stored(sketch_documents(docs, width, size), "sketches")
     copies = stored(sketches.where("doc_id is not null and set_id is not null").groupBy("set_id")
-                    .agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    firsts = copies.select(F.col("first_id").alias("doc_id"))
-    distinct = sketches.select("doc_id", "n_shingles", "sketch").join(firsts, "doc_id", "left_semi")
+                    .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("set_id", "first.*"),
+                    "equal-sets")
+    distinct = copies.drop("set_id")
     groups = candidate_groups(distinct, percent, size, deviations)
     links = similar_links(docs, groups, width, percent, size, deviations, block)
     found = connected_components(links).withColumnRenamed("node", "first_id")
-    component = copies.join(found, "first_id", "left") \
+    component = copies.select("set_id", F.col("doc_id").alias("first_id")).join(found, "first_id", "left") \
         .select("set_id", F.coalesce("component", "first_id").alias("component"))
     return sketches.select("doc_id", "n_shingles", "set_id").join(component, "set_id", "left") \
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
