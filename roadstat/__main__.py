@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadstat.plans import forecast, indicators, panel, quality, rate_table
+from roadstat.plans import forecast, indicators, monthly_merge, monthly_series, panel, quality, rate_table
 from roadstat.streaming import jobs as streams
 
 JOBS = {
@@ -46,6 +46,11 @@ JOBS = {
     "provisional_months": quality.provisional_months_job,
     "missing_months_report": quality.missing_months_job,
     "collision_csv_round_trip": quality.collision_csv_round_trip_job,
+    "build_rate_table_from_csv": monthly_merge.rate_table_from_csv_job,
+    "merge_monthly_sources": monthly_merge.merge_monthly_sources_job,
+    "fill_missing_months": monthly_series.fill_missing_months_job,
+    "district_rate_change_points": monthly_series.rate_change_points_job,
+    "lagged_rate_drivers": monthly_series.lagged_rate_drivers_job,
     "parse_panel_dates": panel.parse_panel_dates_job,
     "load_declared_panel": panel.load_declared_panel_job,
     "validate_panel_rows": panel.validate_panel_rows_job,

@@ -46,7 +46,7 @@ FROM ({_MONTH_TOTALS}) a LEFT JOIN ({_MONTH_TOTALS}) b
   ON a.district_id = b.district_id AND b.date = (a.date - INTERVAL 12 MONTH)::DATE
 """
 
-_REG_ROWS = f"""
+REGISTRATION_ROWS_SQL = f"""
 SELECT district_id, date, regexp_replace(trim(vehicle_class_code), '^0+(.)', '\\1') AS vehicle_class_code, no_vehicle
 FROM (SELECT DISTINCT district_id, {_D} AS date, vehicle_class_code, no_vehicle
       FROM vehicle_registrations WHERE {_V})
@@ -56,7 +56,7 @@ ACCIDENTS_PER_10K_VEHICLES_SQL = f"""
 SELECT a.district_id, a.date, a.accidents, f.fleet, a.accidents * 10000.0 / f.fleet AS per_10k
 FROM (SELECT district_id, date, sum(soa_fatal + soa_serious + soa_slight)::BIGINT AS accidents
       FROM ({CLEAN_COLLISION_SQL}) WHERE soa_fatal + soa_serious + soa_slight IS NOT NULL GROUP BY ALL) a
-JOIN (SELECT district_id, date, sum(no_vehicle)::BIGINT AS fleet FROM ({_REG_ROWS}) GROUP BY ALL) f
+JOIN (SELECT district_id, date, sum(no_vehicle)::BIGINT AS fleet FROM ({REGISTRATION_ROWS_SQL}) GROUP BY ALL) f
   USING (district_id, date)
 WHERE f.fleet > 0
 """
@@ -64,14 +64,14 @@ WHERE f.fleet > 0
 FLEET_BY_CLASS_MONTHLY_SQL = f"""
 SELECT vehicle_class_code, date, count(DISTINCT district_id) AS n_districts,
   sum(no_vehicle)::BIGINT AS vehicles, count(*) FILTER (WHERE no_vehicle = 0) AS n_zero
-FROM ({_REG_ROWS}) GROUP BY ALL
+FROM ({REGISTRATION_ROWS_SQL}) GROUP BY ALL
 """
 
 FLEET_SHARE_BY_CLASS_SQL = f"""
 SELECT district_id, date, vehicle_class_code, vehicles,
   vehicles::DOUBLE / nullif(sum(vehicles) OVER (PARTITION BY district_id, date), 0)::DOUBLE AS share
 FROM (SELECT district_id, date, vehicle_class_code, coalesce(sum(no_vehicle), 0)::BIGINT AS vehicles
-      FROM ({_REG_ROWS}) GROUP BY ALL)
+      FROM ({REGISTRATION_ROWS_SQL}) GROUP BY ALL)
 """
 
 RUNNING_TOTAL_CHECK_SQL = f"""

@@ -77,20 +77,20 @@ def pivot_licence_holders(raw: DataFrame) -> DataFrame:
                          LICENCE_MEASURES, extra=[EXPIRED_LICENCES])
 
 
-def prepared_sources(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five sources keyed by (district_id, date), in rate-table column order.
+# How each source becomes rows keyed by district and month.  Identical rows
+# are still repeated; the merge counts them once within each source.
+PREPARATIONS = {
+    "casualty_counts": lambda raw: keyed_rows(raw, CASUALTY_MEASURES, distinct=False),
+    "collision_counts": lambda raw: clean_collision_counts(raw, distinct=False),
+    "offence_points": lambda raw: keyed_rows(raw, OFFENCE_MEASURES, distinct=False),
+    "licence_holders": pivot_licence_holders,
+    "probation_licences": lambda raw: keyed_rows(raw, (CLASS_CODE, PAIR_CODE) + PROBATION_MEASURES, distinct=False),
+}
 
-    Rows are not yet de-duplicated; :func:`outer_merge` counts identical rows
-    once within each source.
-    """
-    return {
-        "casualty_counts": keyed_rows(raw["casualty_counts"], CASUALTY_MEASURES, distinct=False),
-        "collision_counts": clean_collision_counts(raw["collision_counts"], distinct=False),
-        "offence_points": keyed_rows(raw["offence_points"], OFFENCE_MEASURES, distinct=False),
-        "licence_holders": pivot_licence_holders(raw["licence_holders"]),
-        "probation_licences": keyed_rows(raw["probation_licences"],
-                                         (CLASS_CODE, PAIR_CODE) + PROBATION_MEASURES, distinct=False),
-    }
+
+def prepared_sources(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five sources keyed by (district_id, date), in rate-table column order."""
+    return {name: prepare(raw[name]) for name, prepare in PREPARATIONS.items()}
 
 
 def merged_rows(raw: Mapping[str, DataFrame]) -> DataFrame:

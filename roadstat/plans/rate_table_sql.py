@@ -54,7 +54,7 @@ SELECT district_id,
 FROM ({MERGED_ROWS_SQL}) j GROUP BY district_id
 """
 
-_RATE_COLUMNS = (
+MERGED_COLUMNS = (
     "district_id, date, pds, psg, dri, t_tfc_acc, soa_fatal, soa_serious, soa_slight, "
     "vct_vehicle, vct_pds, vct_obj, vct_noncol, no_issue_warn_8_14pt, no_issue_since_1984, "
     "no_summon_15pt_more, no_summon_since_1984, no_dri_incur_pt_5yr, "
@@ -71,7 +71,7 @@ FROM ({MERGED_ROWS_SQL}) j JOIN ({FENCES_SQL}) f USING (district_id)
 """
 
 BUILD_RATE_TABLE_SQL = f"""
-SELECT {_RATE_COLUMNS}, {bounded_rate('vct_vehicle', 'no_issue_warn_8_14pt')} AS accident_rate
+SELECT {MERGED_COLUMNS}, {bounded_rate('vct_vehicle', 'no_issue_warn_8_14pt')} AS accident_rate
 FROM ({_FENCED}) x
 WHERE vct_vehicle IS NOT NULL AND no_issue_warn_8_14pt IS NOT NULL
   AND vct_vehicle BETWEEN lo_num AND hi_num AND no_issue_warn_8_14pt BETWEEN lo_den AND hi_den

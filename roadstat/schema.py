@@ -42,6 +42,7 @@ CLASS_PAIRS = (("1", "1"), ("2", "3"), ("27", "2"), ("34", "22"))
 
 # Vehicle registrations (vehicle_registrations).
 VEHICLE_COUNT = "no_vehicle"
+VEHICLE_CLASSES = ("1", "2", "3", "9", "11", "12", "13", "14", "27", "37", "38", "98", "99")
 
 # The rate and its operands.
 RATE = "accident_rate"

@@ -10,6 +10,9 @@ import pytest
 from roadstat.plans import (
     indicators,
     indicators_sql,
+    monthly_merge,
+    monthly_series,
+    monthly_sql,
     panel,
     panel_sql,
     quality,
@@ -46,6 +49,16 @@ CASES = [
     ("split", panel.train_test_split_job, panel_sql.TRAIN_TEST_SPLIT_SQL),
     ("impute", panel.impute_train_medians_job, panel_sql.IMPUTE_TRAIN_MEDIANS_SQL),
     ("index_categories", panel.index_categories_job, panel_sql.INDEX_CATEGORIES_SQL),
+    ("merge_monthly", monthly_merge.merge_monthly_sources_job, monthly_sql.MERGE_MONTHLY_SOURCES_SQL),
+    ("fill_months", monthly_series.fill_missing_months_job, monthly_sql.FILL_MISSING_MONTHS_SQL),
+    ("change_points", monthly_series.rate_change_points_job, monthly_sql.RATE_CHANGE_POINTS_SQL),
+    ("lagged_drivers", monthly_series.lagged_rate_drivers_job, monthly_sql.LAGGED_RATE_DRIVERS_SQL),
+    ("severity_mix", indicators.severity_mix_job, indicators_sql.SEVERITY_MIX_BY_YEAR_SQL),
+    ("per_10k_vehicles", indicators.accidents_per_10k_job, indicators_sql.ACCIDENTS_PER_10K_VEHICLES_SQL),
+    ("endorsement_rate", indicators.probation_endorsement_job, indicators_sql.PROBATION_ENDORSEMENT_RATE_SQL),
+    ("holders_by_type", indicators.licence_holders_by_type_job, indicators_sql.LICENCE_HOLDERS_BY_TYPE_SQL),
+    ("seasonal_profile", panel.seasonal_profile_job, panel_sql.SEASONAL_PROFILE_SQL),
+    ("seasonal_backtest", panel.seasonal_backtest_job, panel_sql.SEASONAL_FORECAST_BACKTEST_SQL),
     ("standardize", panel.standardize_features_job, panel_sql.STANDARDIZE_FEATURES_SQL),
 ]
 
