@@ -119,24 +119,29 @@ def rule_counts(classified: DataFrame) -> DataFrame:
 
 
 def write_validated(classified: DataFrame, out_dir: str) -> str:
-    """Write distinct rows once, partitioned into ``status=clean`` and
-    ``status=quarantine`` (with the rules broken and the copies set aside)."""
-    row_rules = F.filter(F.col("rules"), lambda r: r != F.lit("repeat"))
-    status = F.when(F.size(row_rules) == 0, "clean").otherwise("quarantine")
-    quarantined = F.when(F.size(row_rules) == 0, F.col("copies") - 1).otherwise(F.col("copies"))
-    (classified.withColumn("status", status).withColumn("quarantined_copies", quarantined)
-     .write.partitionBy("status").parquet(out_dir))
+    """Write ``clean`` and ``quarantine`` tables under ``out_dir``.
+
+    Clean rows appear once each.  The quarantine holds every other row with the
+    rules it breaks and the number of its copies; of a clean row with copies,
+    all but one are set aside for the rule ``repeat``.
+    """
+    columns = [c for c in classified.columns if c not in ("copies", "rules")]
+    broken = F.size(F.array_remove("rules", "repeat")) > 0
+    classified.where(~broken).select(*columns).write.parquet(f"{out_dir}/clean")
+    classified.where(F.size("rules") > 0).select(
+        *columns, "rules", F.when(broken, F.col("copies")).otherwise(F.col("copies") - 1).alias("copies")) \
+        .write.parquet(f"{out_dir}/quarantine")
     return out_dir
 
 
-def validate_panel_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Count rule breaks and write the clean and quarantined rows.
+def validate_panel_rows_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Count rule breaks and write the clean and the quarantined rows as two tables.
 
-    The classified rows are written once; the counts are read from them.
+    The rows are classified once; the tables and the counts are made from that copy.
     """
-    out = table_path(spark, "panel_validation")
-    write_validated(classify_panel_rows(read_panel(spark, folder)), out)
-    return rule_counts(spark.read.parquet(out).drop("status", "quarantined_copies"))
+    classified = classify_panel_rows(read_panel(spark, folder)).checkpoint()
+    write_validated(classified, out_dir or table_path(spark, "panel_validation"))
+    return rule_counts(classified)
 
 
 # Summaries and profiles ------------------------------------------------------

@@ -26,10 +26,8 @@ def test_rules_clean_and_quarantine_tables(spark, tmp_path):
     assert counts == {"date": (1, 1), "label": (1, 1), "label_range": (2, 1), "negative": (1, 1),
                       "class_pair": (1, 1), "repeat": (3, 1)}
     out = write_validated(classified, str(tmp_path / "validated"))
-    written = spark.read.parquet(out)
-    clean = written.where("status = 'clean'").collect()
-    assert len(clean) == 1 and clean[0]["copies"] == 3 and clean[0]["quarantined_copies"] == 2
-    quarantined = {tuple(r["rules"]): r["quarantined_copies"] for r in written.where("status = 'quarantine'").collect()}
-    assert quarantined == {("negative",): 1, ("class_pair",): 1, ("date",): 1, ("label",): 1,
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/clean").collect()] == [panel_row()]
+    quarantined = {tuple(r["rules"]): r["copies"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert quarantined == {("repeat",): 2, ("negative",): 1, ("class_pair",): 1, ("date",): 1, ("label",): 1,
                            ("label_range", "repeat"): 2}
     assert len(PANEL_MEASURES) == 31
