@@ -15,6 +15,8 @@ from roadstat.llm.site_lines import remove_spread_lines
 from roadstat.llm.tables import stored
 from roadstat.sources.tables import table_location
 
+ALIKE = 80  # per cent of common shingles from which on one of two documents is enough
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts; null and empty texts go."""
@@ -32,7 +34,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs, percent=ALIKE).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -210,3 +210,11 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir, rank_path):
     result = corpus_pipeline.run(spark, folder)
     kept = {r.doc_id: r.text for r in result.select("doc_id", "text").collect()}
     assert 0.5 * docs.count() < len(kept) < docs.count()
+
+
+def test_pipeline_keeps_one_of_two_documents_that_are_mostly_alike(spark):
+    words = [f"word{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:94] + [f"other{i}" for i in range(10)]),  # 90 of 110 shingles: 82%
+             " ".join(words[:80] + [f"third{i}" for i in range(24)])]  # 76 of 124 with the first: 61%
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_copies(spark, docs, "").collect()} == {0, 2}
