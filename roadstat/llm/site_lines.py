@@ -11,7 +11,8 @@ from roadstat.sources.tables import table_location
 SITES = 10  # distinct sites from which on a line is boilerplate
 ERROR = 0.1  # relative standard deviation of the sketches
 MARGIN = 3  # standard deviations around SITES within which sites are counted exactly
-WORDS = 3  # shorter lines are never boilerplate
+# All characters that Unicode counts as white space.
+BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def spread_lines(lines: DataFrame, sites: int = SITES, error: float = ERROR, margin: float = MARGIN) -> DataFrame:
@@ -31,22 +32,22 @@ def spread_lines(lines: DataFrame, sites: int = SITES, error: float = ERROR, mar
         .select("line_id", "first_doc")
 
 
-def remove_spread_lines(docs: DataFrame, sites: int = SITES, error: float = ERROR, margin: float = MARGIN,
-                        words: int = WORDS) -> DataFrame:
+def remove_spread_lines(docs: DataFrame, sites: int = SITES, error: float = ERROR,
+                        margin: float = MARGIN) -> DataFrame:
     """Remove lines that stand on many sites from all documents but the first that has them.
 
     A site is a value of ``source``; null counts as none.  Lines are split at
-    line feeds and compared without blanks at their ends; those of fewer than
-    ``words`` words stay.  The first document is the one with the smallest id.
+    line feeds and compared without white space at their ends; empty lines
+    stay.  The first document is the one with the smallest id.
 
     Returns all columns of ``docs`` with the remaining ``text`` (an empty text
     if no line is left, null if it was null), and ``n_removed``.  A document
     without an id keeps all its lines.  Rows that repeat an id lose the same
     line positions.
     """
-    line = F.btrim(F.col("line"))
+    line = F.btrim(F.col("line"), F.lit(BLANKS))
     lines = docs.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .where(F.col("doc_id").isNotNull() & line.rlike(r"^\S+(\s+\S+){%d}" % (words - 1))) \
+        .where(F.col("doc_id").isNotNull() & (line != "")) \
         .select("doc_id", "source", "at", F.xxhash64(line, F.length(line)).alias("line_id"))
     lines = stored(lines, "lines")
     spread = "spread_lines"

@@ -123,8 +123,17 @@ def test_lines_on_many_sites_go_but_for_the_first(spark):
             assert found[doc_id].text == text and found[doc_id].n_removed == 0
         else:
             spread = doc_id // 100 >= 10 and doc_id % 100 > 0
-            assert found[doc_id].n_removed == spread
+            assert found[doc_id].n_removed == spread + (doc_id > 100)  # "short" stands on 30 sites
             assert ("common" in found[doc_id].text) != spread
+            assert ("short" in found[doc_id].text) == (doc_id == 100)
+
+
+def test_short_and_indented_lines_on_many_sites_go(spark):
+    ends = ["", "\t", " \t", "\r", "\u00a0", "\u3000"]
+    rows = [(i, f"own{i}\n{ends[i % 6]}Privacy policy{ends[i % 5]}\n\n{ends[i % 4]}\u9996\u9875\nhalf{i // 9}", f"site{i}", "x", 1)
+            for i in range(18)]
+    found = {r.doc_id: r.text for r in remove_spread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: text if i == 0 else f"own{i}\n\nhalf{i // 9}" for i, text, *_ in rows}
 
 
 def test_notices_are_found_with_small_changes(spark):
