@@ -13,18 +13,22 @@ from roadstat.llm.words import WordBlock, byte_column, run_hashes, text_slices,
 from roadstat.sources.tables import table_location
 
 RUN = 3  # consecutive sentences that are hashed together
-LONGEST = 12  # words after which a sentence without an end is cut
+LONGEST = 12  # longer sentences are cut
+NEAR = 3  # a long sentence is cut at words whose hash is the smallest among so many on either side
 FEWEST = 10  # words that a run must have, so that stock phrases don't count
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
 
 
-def sentence_starts(block: WordBlock, longest: int = LONGEST) -> np.ndarray:
-    """Indexes of the words that begin a sentence.
+def sentence_starts(block: WordBlock, words: np.ndarray, longest: int = LONGEST, near: int = NEAR) -> np.ndarray:
+    """Indexes of the words that begin a sentence or a part of a long one.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, at a line
-    feed, with the text, or after ``longest`` words.
+    feed or with the text.  One of more than ``longest`` words is cut before
+    words whose hash (``words``) is smaller than those of their neighbours, so
+    equal passages are cut alike wherever they begin.  Parts that are still
+    too long, as in a text that repeats one word, are cut every ``longest`` words.
     """
     if not len(block.starts):
         return np.empty(0, dtype=np.int64)
@@ -32,6 +36,15 @@ def sentence_starts(block: WordBlock, longest: int = LONGEST) -> np.ndarray:
     first = np.ones(len(block.starts), dtype=bool)
     first[1:] = _ENDS[block.data[block.ends[:-1] - 1]] | (lines[1:] != lines[:-1])
     first[block.bounds[:-1][block.bounds[:-1] < len(first)]] = True
+    sentences = np.flatnonzero(first)
+    lengths = np.diff(sentences, append=len(first))
+    padded = np.zeros(len(first) + 2 * near, dtype=np.uint64)
+    own = padded[near:near + len(first)]
+    own[:] = np.where(first, np.uint64(0), words)  # no cut is near the ends of a sentence
+    lowest = np.repeat(lengths > longest, lengths)
+    for i in range(1, near + 1):
+        lowest &= (own < padded[near - i:len(padded) - near - i]) & (own <= padded[near + i:len(padded) - near + i])
+    first |= lowest
     at = np.arange(len(first))
     since = at - np.maximum.accumulate(np.where(first, at, 0))
     return np.flatnonzero(since % longest == 0)
@@ -43,8 +56,8 @@ def sentence_runs(block: WordBlock, run: int, longest: int, fewest: int):
     A text with fewer than ``run`` sentences has one run.  The hash of a run
     with fewer than ``fewest`` words is 0.
     """
-    starts = sentence_starts(block, longest)
     words = block.hashes()
+    starts = sentence_starts(block, words, longest)
     cuts = np.searchsorted(starts, block.bounds)
     for row in range(block.rows):
         own = starts[cuts[row]:cuts[row + 1]]
@@ -94,8 +107,8 @@ def repeated_runs(docs: DataFrame, run: int = RUN, longest: int = LONGEST, fewes
 def remove_repeated_spans(docs: DataFrame, run: int = RUN, longest: int = LONGEST, fewest: int = FEWEST) -> DataFrame:
     """Remove every sentence that a repeated run of sentences covers, but for the run's first occurrence.
 
-    All runs of ``run`` consecutive sentences are hashed and compared over the
-    whole corpus, with A to Z in lower case and white space ignored.  The first
+    All runs of ``run`` consecutive sentences (or parts of long ones) are hashed
+    and compared over the whole corpus, with A to Z in lower case and white space ignored.  The first
     occurrence is the one with the smallest document id and, within a document,
     the earliest.  Runs of fewer than ``fewest`` words are never removed.
 

@@ -110,6 +110,17 @@ def test_one_repeated_passage_in_one_document(spark):
     assert found.text == passage
 
 
+def test_repeated_passages_without_sentence_ends_go_at_any_offset(spark):
+    rng = random.Random(8)
+    own = [_prose(rng, n).replace(".", "") for n in (4, 9, 60, 30, 30)]
+    rows = [(1, f"{own[0]} {own[2]} {own[3]}"), (2, f"{own[1]} {own[2]} {own[4]}")]
+    found = {r.doc_id: r.text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    left = found[2].split()
+    assert found[1] == rows[0][1]
+    assert left[:9] == own[1].split() and left[-30:] == own[4].split()
+    assert len(left) < 9 + 30 + 30  # most of the passage is gone
+
+
 def test_lines_on_many_sites_go_but_for_the_first(spark):
     rng = random.Random(3)
     lines = {f"common line number {n}": n for n in range(1, 31)}
