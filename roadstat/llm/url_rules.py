@@ -22,8 +22,9 @@ _FIELD = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _REFRESH = re.compile(r"""^\s*[\d.]+\s*[;,]\s*url\s*=\s*['"]?([^'"]+)""", re.I)
 
 
-def declared_target(url: str, html: str) -> str | None:
-    """The address that a page names as its canonical one or redirects to at once."""
+def declared_targets(url: str, html: str) -> list[str]:
+    """The addresses that a page names as canonical ones or redirects to; invalid ones are left out."""
+    targets = []
     for tag in _TAG.findall(html):
         fields = {name.lower(): a or b or c for name, a, b, c in _FIELD.findall(tag)}
         target = None
@@ -33,25 +34,25 @@ def declared_target(url: str, html: str) -> str | None:
             target = found[1]
         if target:
             try:
-                return urljoin(url, target.strip())
+                targets.append(urljoin(url, target.strip()))
             except ValueError:
-                return None
-    return None
+                continue
+    return list(dict.fromkeys(targets))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Redirect and canonical links ``url, target`` declared in the pages themselves."""
+    """All redirect and canonical links ``url, target`` declared in the pages themselves."""
 
     def find(batches):
         for batch in text_slices(batches, "html"):
-            urls = batch.column("url").to_pylist()
-            targets = [declared_target(u, h) for u, h in zip(urls, batch.column("html").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(targets, pa.string())],
+            links = [(url, target) for url, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist())
+                     for target in declared_targets(url, html)]
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.string()) for i in range(2)],
                                              names=["url", "target"])
 
     return in_small_batches(pages).select("url", "html").where("url is not null") \
         .where(F.col("html").rlike(r"(?i)<(link|meta)[^>]*(canonical|refresh)")) \
-        .mapInArrow(find, "url string, target string").where("target is not null")
+        .mapInArrow(find, "url string, target string")
 
 
 def _without_fragment(url: str) -> Column:

@@ -14,7 +14,7 @@ from roadstat.llm import quality_classifier
 from roadstat.llm.benchmark_leaks import ItemIndex, find_leaks
 from roadstat.llm.byte_bpe import RANK_FILE, PrefixEncoder, decode_documents, encode_documents, read_ranks
 from roadstat.llm.quality_rules import RULES, binomial_tail, judge_quality, text_measures
-from roadstat.llm.url_rules import address_parts, declared_target, judge_urls
+from roadstat.llm.url_rules import address_parts, declared_targets, judge_urls
 from roadstat.llm.web_archive import archive_round_trip, read_archives, with_originals, write_archives
 from roadstat.session import table_path
 
@@ -133,13 +133,21 @@ def test_decisions_reach_aliases(spark):
     assert again.where("page_id = 9").first().verdict == "block"
 
 
+def test_every_declared_target_makes_an_alias(spark):
+    link, refresh = '<link rel=canonical href="{}">', '<meta http-equiv="refresh" content="0; url=http://a.bad/">'
+    pages = [(1, "http://b.test/", link.format("http://b.test/") + refresh), (2, "http://c.test/", link.format("http://[") + refresh),
+             (3, "http://d.test/", link.format("http://d.test/"))]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "bad/")]).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_address_parts_and_targets(spark):
     urls = ["http://A.B:80/c/D?x", "//x/y", "a://b#c", None, "x://u?/p", "a\nb://H/\n?"]
     host, path = address_parts()
     found = spark.createDataFrame([(u,) for u in urls], "url string").select(host, path).collect()
     assert [tuple(r) for r in found] == [("a.b:80", "/c/D"), ("", ""), ("b", ""), ("", ""), ("u", ""), ("h", "/\n")]
-    assert declared_target("http://a.b/c/d", '<link rel="canonical" href="../e">') == "http://a.b/e"
-    assert declared_target("http://a.b/", '<link rel="stylesheet" href="x"><meta charset=utf-8>') is None
+    assert declared_targets("http://a.b/c/d", '<link rel="canonical" href="../e">') == ["http://a.b/e"]
+    assert declared_targets("http://a.b/", '<link rel="stylesheet" href="x"><meta charset=utf-8>') == []
 
 
 def test_encoding_equals_the_reference_tokenizer(spark, rank_path):
