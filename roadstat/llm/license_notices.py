@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
+from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,14 @@ from roadstat.sources.tables import table_location
 COVERAGE = 0.85  # part of a notice's words that a document must hold in order
 DENSITY = 0.6  # part that the aligned words make up of the stretch they lie in
 
+WHOLE = "whole text"  # stands for the notice where a licence's whole text was found
+LONG = 100  # words from which on a notice counts as a long text, of which the ends may be missing
+
+# Words that tell licences apart, besides version numbers.
+DECIDING = {"noncommercial", "sharealike", "noderivatives", "noderivs", "nc", "sa", "nd", "lesser", "affero", "endorse",
+            "advertising"}
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*)")
+
 # Common licence statements and the opening words of the licences' own texts.
 NOTICES = {
     "MIT": ["Released under the MIT License.",
@@ -26,12 +37,22 @@ NOTICES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 "
                                                "International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    **{f"CC-{kind}-4.0": [f"Licensed under CC {kind} 4.0.",
+                          f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+       for kind, name in [("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]},
     "all-rights-reserved": ["All rights reserved."],
 }
 
@@ -41,6 +62,35 @@ def notice_words(text: str) -> list[str]:
     return [w for w in (x.strip(".,;:!?\"'()[]*#/") for x in text.lower().split()) if w]
 
 
+def license_texts() -> dict[str, str]:
+    """The whole texts of licences by name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
+
+def deciding_words(words: list[str]) -> set[str]:
+    """Version numbers, and the words that tell licences of one family apart."""
+    found = set()
+    for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+        number = _VERSION.fullmatch(word)
+        if number and ("." in word or word[0] == "v" or before in ("version", "v")):
+            found.add(number[1].removesuffix(".0"))
+        found |= DECIDING.intersection(word.split("-"))
+        if (word, after) == ("library", "general"):
+            found.add(word)
+    return found
+
+
+def same_license(notice: list[str], text: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether a text has the deciding words of the notice that it is aligned with, and no others.
+
+    Of a long notice, only the part between the first and last aligned word counts.
+    """
+    (a, b), (a_end, b_end) = pairs[0], pairs[-1]
+    if len(notice) >= LONG:
+        return deciding_words(notice[a:a_end + 1]) <= deciding_words(text[b:b_end + 1]) <= deciding_words(notice)
+    return deciding_words(text[max(0, b - a):b_end + len(notice) - a_end]) == deciding_words(notice)
+
+
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest run of pairs, given by rising first place, whose second places rise too."""
     ends, piles, back = [], [], []
@@ -75,8 +125,9 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
             if text[i] in places:
                 places[text[i]].append(i)
         own = notice[a:a_end]
+        times = Counter(own)
         anchors = _rising([(a + i, places[w][0]) for i, w in enumerate(own)
-                           if len(places[w]) == 1 and own.count(w) == 1])
+                           if len(places[w]) == 1 and times[w] == 1])
         found += anchors
         edges = [(a - 1, b - 1), *anchors, (a_end, b_end)]
         if anchors:
@@ -99,26 +150,37 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, c
     """Find the licences whose notices stand in documents, even with some words changed.
 
     Wherever a text holds enough of a notice's words close together, a stretch
-    of twice the notice's length is aligned with it.
+    of twice the notice's length is aligned with it.  Version numbers and other
+    words that tell licences apart must agree.  Without ``notices``, the known
+    statements and the whole texts of licences are searched.
 
     Returns ``doc_id, license, coverage, notice``, the best notice of each
-    licence found in a document.  Null and empty texts have none.
+    licence found in a document; a whole text is better than a statement, and
+    its notice is ``whole text``.  Null and empty texts have none.
     """
     known = [(name, text, notice_words(text)) for name, texts in (notices or NOTICES).items() for text in texts]
-    vocabulary = {w for _, _, words in known for w in words}
+    if notices is None:
+        known += [(name, WHOLE, notice_words(text)) for name, text in license_texts().items()]
+    known = [(name, notice, own, Counter(own), _fewest_words(own, coverage)) for name, notice, own in known]
+    vocabulary = {w for _, _, words, *_ in known for w in words}
 
     def scan(text: str) -> dict[str, tuple[float, str]]:
         found: dict[str, tuple[float, str]] = {}
         present = vocabulary.intersection(notice_words(text))
         words = None
-        for name, notice, own in known:
-            if sum(w in present for w in own) < coverage * len(own):  # no alignment can cover enough
-                continue
+        for name, notice, own, times, fewest in known:
+            if len(present) < fewest or sum(times[w] for w in present) < coverage * len(own):
+                continue  # no alignment can cover enough
             words = words or notice_words(text)
             for first in _openings(own, words, coverage):
                 part = words[first:first + 2 * len(own)]
-                share = best_stretch(align(own, part))[0] / len(own)
-                if share >= coverage and share > found.get(name, (0, ""))[0]:
+                pairs = align(own, part)
+                if len(pairs) < coverage * len(own):
+                    continue
+                count, begin, end = best_stretch(pairs)
+                share, best = count / len(own), found.get(name, (0, ""))
+                if share >= coverage and (notice == WHOLE, share) > (best[1] == WHOLE, best[0]) \
+                        and same_license(own, part, [p for p in pairs if begin <= p[1] <= end]):
                     found[name] = (share, notice)
         return found
 
@@ -135,14 +197,29 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, c
         .mapInArrow(search, "doc_id long, license string, coverage double, notice string")
 
 
+def _fewest_words(notice: list[str], coverage: float) -> int:
+    """How many different words of a notice a text has at least if it covers enough of it."""
+    total = 0
+    for n, (_, times) in enumerate(Counter(notice).most_common()):
+        if total >= coverage * len(notice):
+            return n
+        total += times
+    return len(set(notice))
+
+
 def _openings(notice: list[str], text: list[str], coverage: float) -> list[int]:
-    """Where windows of twice the notice's length hold enough of its words to be aligned."""
+    """Where windows of twice the notice's length hold enough of its words to be aligned.
+
+    Windows for a long notice begin a quarter of its length apart, so any dense
+    stretch still lies within one.
+    """
     wanted, size = set(notice), len(notice)
     hits = [i for i, w in enumerate(text) if w in wanted]
     least, openings = max(1, int(coverage * size)), []
     for i, first in enumerate(hits):
         last = i + least - 1
-        if last < len(hits) and hits[last] < first + 2 * size:
+        if last < len(hits) and hits[last] < first + 2 * size \
+                and (size < LONG or not openings or first >= openings[-1] + size // 4):
             openings.append(first)
     return openings
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from roadstat.llm.components import connected_components
-from roadstat.llm.license_notices import NOTICES, align, find_notices, notice_words
+from roadstat.llm.license_notices import NOTICES, WHOLE, align, find_notices, license_texts, notice_words
 from roadstat.llm.near_duplicates import near_duplicates
 from roadstat.llm.repeated_spans import remove_repeated_spans
 from roadstat.llm.site_lines import remove_spread_lines
@@ -157,6 +157,25 @@ def test_notices_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "Apache-2.0"), (2, "MIT"), (6, "CC-BY-NC-4.0"), (7, "all-rights-reserved")}
 
 
+def test_whole_texts_are_found_without_their_opening(spark):
+    texts = license_texts()
+    names = sorted(texts)
+    rows = [(i, "Some words before. " + texts[n][len(texts[n]) // 20:] + " Some words after.") for i, n in enumerate(names)]
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).where(f"notice = '{WHOLE}'").collect()
+    assert sorted((names[r.doc_id], r.license) for r in found) == [(n, n) for n in names]
+
+
+def test_words_that_tell_licences_apart_must_agree(spark):
+    start = "This work is licensed under "
+    texts = {"GPL-2.0": "the GNU General Public License, version 2.", "LGPL-3.0": "the GNU Lesser General Public License, version 3.",
+             "CC-BY-NC-4.0": "a Creative Commons Attribution-NonCommercial 4.0 International License.",
+             "CC-BY-4.0": "a Creative Commons Attribution 4.0 International License.",
+             None: "a Creative Commons Attribution 3.0 International License."}
+    rows = [(i, start + text) for i, text in enumerate(texts.values())]
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))[:4]
+
+
 def test_alignment_rises_in_both_texts():
     rng = random.Random(6)
     for _ in range(200):
