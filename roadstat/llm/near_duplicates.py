@@ -26,6 +26,7 @@ WIDTH = 5  # words in a shingle
 SKETCH = 64  # values kept of each document
 PERCENT = 85  # documents are linked from this similarity on
 DEVIATIONS = 4  # standard deviations that a sketch may err before a link is missed
+WIDER = 1.5  # the estimate may err by so many times more, as it comes on top of the candidate lists
 BLOCK = 512  # documents compared with as many others in one task
 FILTER_BITS = 1 << 25  # size of the table that preselects documents to read again
 
@@ -162,7 +163,7 @@ def linked_within(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, p
     for row, s in enumerate(sets):
         sketches[row, :min(size, len(s))] = s[:size]
     share = percent / 100
-    least = share - deviations * math.sqrt(share * (1 - share) / size)
+    least = share - WIDER * deviations * math.sqrt(share * (1 - share) / size)
     label, links = np.arange(len(sets)), []
     for a in np.flatnonzero(left):
         others = np.flatnonzero(right & (label != label[a]) & (100 * np.minimum(sizes, sizes[a])

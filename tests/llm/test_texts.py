@@ -10,7 +10,7 @@ import pytest
 
 from roadstat.llm.components import connected_components
 from roadstat.llm.license_notices import NOTICES, WHOLE, align, find_notices, license_texts, notice_words
-from roadstat.llm.near_duplicates import near_duplicates
+from roadstat.llm.near_duplicates import linked_within, near_duplicates
 from roadstat.llm.repeated_spans import remove_repeated_spans
 from roadstat.llm.site_lines import remove_spread_lines
 from roadstat.llm.words import shingle_hashes, word_blocks
@@ -82,6 +82,12 @@ def test_near_duplicates_match_all_pairs(spark, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _plain_components(texts)
 
 
+def test_an_unlucky_sketch_does_not_hide_a_similar_pair():
+    low, common = np.arange(64, dtype=np.uint64), np.arange(100, 1100, dtype=np.uint64)
+    pair = [np.concatenate([low[:42], low[42 + i::2], common]) for i in range(2)]  # 42 of the 64 smallest are shared
+    assert linked_within(pair, np.array([True, False]), np.array([False, True])) == [(0, 1)]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(None, "a b c d e f", "s", None, None), (4, "a b c d e f", None, None, None), (4, "a b c d e f", None, None, None)]
     found = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect())
