@@ -6,12 +6,12 @@ import base64
 import os
 import re
 import sys
-import unicodedata
 from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +20,28 @@ from roadstat.llm.words import text_slices
 from roadstat.sources.tables import table_location
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-KEPT_PIECES = 500_000  # encoded pieces that a worker remembers
+KEPT_PIECES = 100_000  # encoded pieces that a worker remembers, each under 32 characters
+KEPT_PAIRS = 200_000  # token pairs that it remembers as valid or not
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+@lru_cache(maxsize=None)
+def character_ranges(kind: str) -> list[tuple[int, int]]:
+    """First and last code points of the runs of one kind of character, ``L`` (letters) or ``N`` (numbers).
+
+    The tokenizer library knows later versions of Unicode than Python, so its
+    own classes decide: an encoding that matches one kind keeps only those.
+    """
+    single_bytes = {bytes([b]): b for b in range(256)}
+    kept = tiktoken.Encoding(kind, pat_str=rf"\p{{{kind}}}+", mergeable_ranks=single_bytes, special_tokens={})
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    codes = [ord(c) for c in bytes(kept.encode_ordinary(every)).decode()]
+    runs = [list(run) for _, run in groupby(enumerate(codes), key=lambda x: x[1] - x[0])]
+    return [(run[0][1], run[-1][1]) for run in runs]
+
+
 @lru_cache(maxsize=None)
 def split_pattern(highest: int = sys.maxunicode) -> re.Pattern:
     """The split pattern 's|'t|'re|'ve|'m|'ll|'d| ?L+| ?N+| ?[^ L N]+|space before a word|space.
@@ -34,12 +50,8 @@ def split_pattern(highest: int = sys.maxunicode) -> re.Pattern:
     stand after the first two alternatives, which cannot begin with ``'``.
     For texts without characters over ``highest``, a smaller pattern is faster.
     """
-    ranges = {"L": [], "N": []}
-    for kind, run in groupby(range(highest + 1), key=lambda c: unicodedata.category(chr(c))[0]):
-        if kind in ranges:
-            codes = list(run)
-            ranges[kind].append(f"\\U{codes[0]:08x}-\\U{codes[-1]:08x}")
-    letter, number = "".join(ranges["L"]), "".join(ranges["N"])
+    letter, number = ("".join(f"\\U{first:08x}-\\U{min(last, highest):08x}" for first, last in character_ranges(kind)
+                              if first <= highest) for kind in "LN")
     return re.compile(f" ?[{letter}]+| ?[{number}]+|'(?:[stmd]|re|ve|ll)| ?[^{WHITE_SPACE}{letter}{number}]+"
                       f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
@@ -66,6 +78,7 @@ class PrefixEncoder:
             self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
         self.finder.make_automaton()
         self.edges: dict[int, dict[int, list[tuple[bytes, int]]]] = {-1: {}, 0: {}}
+        self.pairs: dict[tuple[int, int], bool] = {}
 
     def merge(self, data: bytes, below: int = sys.maxsize) -> list[bytes]:
         """Join the adjacent parts with the lowest rank until none under ``below`` can be joined."""
@@ -104,11 +117,19 @@ class PrefixEncoder:
                     return False
         return True
 
+    def known_pair(self, pair: tuple[int, int]) -> bool:
+        valid = self.pairs.get(pair)
+        if valid is None:
+            if len(self.pairs) >= KEPT_PAIRS:
+                self.pairs.clear()
+            valid = self.pairs[pair] = self.valid_pair(*pair)
+        return valid
+
     def extend(self, data: bytes, last: list[int], stop: int | None = None) -> None:
         """Add the last tokens of the prefixes of ``data`` that ``last`` lacks, up to ``stop``."""
         begin = max(0, len(last) - self.longest)
         for at, (token, size) in self.finder.iter(data.decode("latin-1"), begin, len(data) if stop is None else stop):
-            if at == len(last) and (size > at or self.valid_pair(last[at - size], token)):
+            if at == len(last) and (size > at or self.known_pair((last[at - size], token))):
                 last.append(token)
 
     def replace(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -144,17 +165,24 @@ class PrefixEncoder:
 
 
 class _Pieces(dict):
-    """Packed tokens of the pieces met so far, at most ``KEPT_PIECES``."""
+    """Packed tokens of the pieces met lately, at most twice ``KEPT_PIECES``.
+
+    A full table becomes the older one; pieces that are met again move back.
+    """
 
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        packed = b"".join(t.to_bytes(4, "little") for t in self.encoder.encode(piece.encode()))
-        if len(piece) < 64:
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = b"".join(t.to_bytes(4, "little") for t in self.encoder.encode(piece.encode()))
+        if len(piece) < 32:
+            if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
+                self.clear()
             self[piece] = packed
         return packed
 

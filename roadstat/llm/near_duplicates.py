@@ -28,6 +28,7 @@ PERCENT = 85  # documents are linked from this similarity on
 DEVIATIONS = 4  # standard deviations that a sketch may err before a link is missed
 WIDER = 1.5  # the estimate may err by so many times more, as it comes on top of the candidate lists
 BLOCK = 512  # documents compared with as many others in one task
+BLOCK_SHINGLES = 1 << 20  # shingles of such documents together, so that long documents fit into memory as well
 FILTER_BITS = 1 << 25  # size of the table that preselects documents to read again
 
 
@@ -82,7 +83,9 @@ def _least_overlap(percent: int, size: int, deviations: float) -> Column:
 
 def candidate_groups(sets: DataFrame, percent: int = PERCENT, size: int = SKETCH,
                      deviations: float = DEVIATIONS) -> DataFrame:
-    """Group together the sets that may be similar: ``doc_id, set_id, group, members``.
+    """Group together the sets that may be similar: ``doc_id, group, members, group_shingles``.
+
+    ``members`` and ``group_shingles`` count those of the whole group.
 
     A set enters the inverted lists of its rarest retained values only, so
     passages that very many documents share bring nobody together.  Two sets
@@ -99,9 +102,10 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT, size: int = SKETCH
     first = lists.groupBy("value").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     groups = stored(connected_components(lists.join(first, "value").select("a", F.col("doc_id").alias("b"))),
                     "candidate-groups")
-    members = groups.groupBy("component").agg(F.count("*").alias("members"))
-    return groups.join(members, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
-                                                    "members")
+    members = groups.withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "n_shingles"), "doc_id")
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("group_shingles"))
+    return groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
+                                                  "members", "group_shingles")
 
 
 def _bit_table(ids: DataFrame) -> np.ndarray:
@@ -183,8 +187,9 @@ def similar_links(docs: DataFrame, groups: DataFrame, width: int = WIDTH, percen
                   size: int = SKETCH, deviations: float = DEVIATIONS, block: int = BLOCK) -> DataFrame:
     """Links ``a, b`` that connect all similar documents within each candidate group.
 
-    A group is cut into blocks of about ``block`` documents, and every pair
-    of blocks is a task of its own, so a group of any size is compared whole.
+    A group is cut into blocks of about ``block`` documents, or fewer if they
+    are long, and every pair of blocks is compared by itself, so a group of
+    any size is compared whole.
     """
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -195,7 +200,7 @@ def similar_links(docs: DataFrame, groups: DataFrame, width: int = WIDTH, percen
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
                          "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    blocks = F.ceil(F.col("members") / block).cast("int")
+    blocks = F.greatest(F.ceil(F.col("members") / block), F.ceil(F.col("group_shingles") / BLOCK_SHINGLES)).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     return full_sets(docs, groups, width).join(groups, "doc_id") \
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks).cast("int")).withColumn("other", other) \
