@@ -188,7 +188,7 @@ class _Pieces(dict):
 
 
 @lru_cache(maxsize=2)
-def _worker_pieces(rank_file: bytes) -> _Pieces:
+def worker_pieces(rank_file: bytes) -> _Pieces:
     return _Pieces(PrefixEncoder(read_ranks(rank_file)))
 
 
@@ -209,7 +209,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
 
     def encode(batches):
-        pieces = _worker_pieces(ranks.value)
+        pieces = worker_pieces(ranks.value)
         for batch in text_slices(batches):
             tokens = [encode_text(text or "", pieces) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())],
@@ -225,7 +225,7 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
         ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches):
-        token_bytes = _worker_pieces(ranks.value).encoder.tokens
+        token_bytes = worker_pieces(ranks.value).encoder.tokens
         for batch in text_slices(batches, "tokens"):
             decoded = [b"".join(map(token_bytes.__getitem__, memoryview(tokens or b"").cast("I")))
                        for tokens in batch.column("tokens").to_pylist()]
