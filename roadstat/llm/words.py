@@ -85,11 +85,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             row = last
 
 
-def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 20) -> Iterator[WordBlock]:
+def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 20,
+                between: np.ndarray = SPACE) -> Iterator[WordBlock]:
     """Split a text column into words, about ``block_bytes`` of text at a time.
 
     A text longer than a block is a block of its own.  ``lower`` turns the
-    letters A to Z into lower case first.
+    letters A to Z into lower case first.  ``between`` says which bytes stand
+    between words.
     """
     all_offsets, all_data = byte_column(texts)
     row = 0
@@ -100,7 +102,7 @@ def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 20
         offsets = all_offsets[row:last + 1] - all_offsets[row]
         if lower:
             data = LOWER[data]
-        space = SPACE[data]
+        space = between[data]
         edge = np.zeros(len(data) + 1, dtype=bool)  # a row begins or ends here
         edge[offsets] = True
         before = edge[:-1].copy()
