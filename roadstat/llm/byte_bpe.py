@@ -192,6 +192,11 @@ def worker_pieces(rank_file: bytes) -> _Pieces:
     return _Pieces(PrefixEncoder(read_ranks(rank_file)))
 
 
+@lru_cache(maxsize=2)
+def token_table(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
 def encode_text(text: str, pieces: _Pieces) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit integers."""
     highest = 0x7F if text.isascii() else 0xFFFF if len(text.encode("utf-16-le")) == 2 * len(text) else sys.maxunicode
@@ -225,7 +230,7 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
         ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches):
-        token_bytes = worker_pieces(ranks.value).encoder.tokens
+        token_bytes = token_table(ranks.value)
         for batch in text_slices(batches, "tokens"):
             decoded = [b"".join(map(token_bytes.__getitem__, memoryview(tokens or b"").cast("I")))
                        for tokens in batch.column("tokens").to_pylist()]

@@ -74,7 +74,11 @@ def byte_column(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 slice_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``slice_bytes`` of text, or one row."""
+    """Cut record batches so that each slice holds about ``slice_bytes`` of text, or one row.
+
+    At the end, memory that Arrow keeps for reuse is given back, as the worker
+    process may stay idle for a while.
+    """
     for batch in batches:
         offsets, _ = byte_column(batch.column(column))
         row = 0
@@ -83,6 +87,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             last = min(max(last, row + 1), batch.num_rows)
             yield batch.slice(row, last - row)
             row = last
+    pa.default_memory_pool().release_unused()
 
 
 def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 20,
