@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstat.operators.profile import lower_medians
+from roadstat.operators.quantiles import lower_medians
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, object], as_double: bool = False) -> DataFrame:

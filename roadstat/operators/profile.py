@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadstat.operators.quantiles import exact_quantiles
-
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric columns in table order, less ``exclude``."""
@@ -82,20 +80,6 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-    """Exact lower median (rank ceil(n / 2)) of each column.
-
-    All columns are laid out as (column, value) rows, whose distinct values are
-    counted and sliced over many tasks.  Returns a small dict (one value per
-    column, null for a column without values) for use as literals.
-    """
-    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-                                          for c in columns])))
-    found = {r["column"]: r["q"][0] for r in exact_quantiles(values, ["column"], "value", [0.5], observed=True).collect()}
-    whole = {f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType)}
-    return {c: int(found[c]) if c in whole and c in found else found.get(c) for c in columns}
-
-
 def _comoment_partials(names: Sequence[str], centers: Sequence[float]):
     """Per task: pairwise-complete co-moments of every column pair.
 

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from roadstat.session import stored
 
 
 def _quartiles(v, exact: bool, accuracy: int, probs=(0.25, 0.75)):
@@ -98,76 +101,135 @@ def iqr_outliers(df: DataFrame, by: Sequence[str], numerator: str, denominator:
         *df.columns, "reason")
 
 
+def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``*by, v, k``: how often each non-null value occurs per group, stored once."""
+    v = F.col(value).cast("double")
+    return stored(df.where(v.isNotNull()).groupBy(*by, v.alias("v")).agg(F.count(F.lit(1)).alias("k")),
+                  "value_counts")
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    slices: int = 64, accuracy: int = 10000, observed: bool = False) -> DataFrame:
-    """Per group: n and the interpolated quantiles at ``probs`` (position p * (n - 1)).
-
-    Exact, without holding a group's distinct values in one buffer.  Each
-    group's values are cut into ``slices`` at sketch quantiles (equal values
-    always share a slice); rows are counted per distinct value (combined
-    map-side, so heavy ties collapse early), and only the distinct values of
-    the slices holding the target positions are ordered to read the order
-    statistics.  Output: the group columns, ``n`` and ``q`` (an array
-    in the order of ``probs``).  With ``observed``, a quantile between two values is the lower one.
+                    slices: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Per group: ``n`` and the interpolated quantiles ``q`` at ``probs`` (position p * (n - 1)).
+
+    Reads ``df`` once, see :func:`quantiles_of_counts`.
+    """
+    return quantiles_of_counts(value_counts(df, by, value), by, probs, slices, accuracy)
+
+
+def quantiles_of_counts(counts: DataFrame, by: Sequence[str], probs: Sequence[float],
+                        slices: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Quantiles of the groups whose values :func:`value_counts` has counted.
+
+    Exact, without holding a group's distinct values in one task.  They are
+    cut into ``slices`` at sketch quantiles, which are stored before use, and
+    only the slices that hold the target positions are ordered.  Output: the
+    group columns, ``n`` and ``q`` (an array in the order of ``probs``).
     """
     by = list(by)
-    v = F.col(value).cast("double")
-    rows = df.where(v.isNotNull()).select(*by, v.alias("__v"))
     cuts = [i / slices for i in range(1, slices)]
-    bounds = rows.groupBy(*by).agg(F.percentile_approx("__v", cuts, accuracy).alias("__b"))
-    sliced = rows.join(bounds, by, "inner").select(
-        *by, "__v", F.size(F.filter("__b", lambda b: b < F.col("__v"))).alias("__s"))
-    per_value = sliced.groupBy(*by, "__s", "__v").agg(F.count(F.lit(1)).alias("__k"))
-    counts = per_value.groupBy(*by, "__s").agg(F.sum("__k").alias("__c"))
-    lower = Window.partitionBy(*by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "__s", "__c",
-                            F.coalesce(F.sum("__c").over(lower), F.lit(0)).alias("__o"),
-                            F.sum("__c").over(Window.partitionBy(*by)).alias("__n"))
-    targets = offsets.select(*by, "__n").distinct().select(
-        *by, "__n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"))
-    targets = targets.withColumn("__at", F.col("__p") * (F.col("__n") - 1)).select(
-        *by, "__n", "__i", "__at", F.explode(F.array_distinct(F.array(
-            F.floor("__at").cast("bigint"), F.ceil("__at").cast("bigint")))).alias("__pos"))
-    located = targets.join(offsets.select(*by, "__s", "__c", "__o"), by, "inner").where(
-        (F.col("__pos") >= F.col("__o")) & (F.col("__pos") < F.col("__o") + F.col("__c")))
-    wanted = located.select(*by, "__s").distinct()
+    bounds = stored(counts.groupBy(*by).agg(F.percentile_approx("v", cuts, accuracy).alias("b")), "slice_bounds")
+    sliced = counts.join(bounds, by, "inner").select(
+        *by, "v", "k", F.size(F.filter("b", lambda b: b < F.col("v"))).alias("s"))
+    lower = Window.partitionBy(*by).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*by, "s").agg(F.sum("k").alias("c")).select(
+        *by, "s", "c", F.coalesce(F.sum("c").over(lower), F.lit(0)).alias("o"),
+        F.sum("c").over(Window.partitionBy(*by)).alias("n"))
+    targets = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("at"))
+                        for i, p in enumerate(probs)])
+    located = offsets.select("*", F.inline(targets)).select("*", F.explode(F.array_distinct(F.array(
+        F.floor("at").cast("bigint"), F.ceil("at").cast("bigint")))).alias("pos")).where("pos >= o and pos < o + c")
     # Distinct values of the wanted slices with the count of rows below each:
     # ties are counted, never sorted row by row.
-    earlier = Window.partitionBy(*by, "__s").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = (per_value.join(wanted, by + ["__s"], "left_semi")
-               .withColumn("__below", F.coalesce(F.sum("__k").over(earlier), F.lit(0))))
-    start = F.col("__o") + F.col("__below")
-    picked = located.join(ordered, by + ["__s"], "inner").where(
-        (F.col("__pos") >= start) & (F.col("__pos") < start + F.col("__k"))).select(
-        *by, "__n", "__i", "__at", "__pos", "__v")
-    per_target = picked.groupBy(*by, "__n", "__i", "__at").agg(
-        F.min_by("__v", "__pos").alias("__a"), F.max_by("__v", "__pos").alias("__b"),
-        F.min("__pos").alias("__pa"))
-    q = F.col("__a") if observed else F.col("__a") + (F.col("__at") - F.col("__pa")) * (F.col("__b") - F.col("__a"))
+    earlier = Window.partitionBy(*by, "s").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = sliced.join(located.select(*by, "s").distinct(), by + ["s"], "left_semi") \
+        .withColumn("below", F.coalesce(F.sum("k").over(earlier), F.lit(0)))
+    picked = located.join(ordered, by + ["s"], "inner").where("pos >= o + below and pos < o + below + k")
+    per_target = picked.groupBy(*by, "n", "i", "at").agg(
+        F.min("v").alias("a"), F.max("v").alias("b"), F.min("pos").alias("first"))
+    q = F.col("a") + (F.col("at") - F.col("first")) * (F.col("b") - F.col("a"))
     return per_target.groupBy(*by).agg(
-        F.first("__n").alias("n"),
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("__i"), q.alias("q")))),
-                    lambda x: x["q"]).alias("q"))
+        F.first("n").alias("n"),
+        F.transform(F.array_sort(F.collect_list(F.struct("i", q.alias("q")))), lambda x: x["q"]).alias("q"))
 
 
 def box_stats(df: DataFrame, by: Sequence[str], value: str, multiplier: float = 1.5) -> DataFrame:
     """Box-plot statistics per group: n, quartiles, whiskers and outlier count.
 
     Whiskers are the most extreme values within the fences; outliers are
-    values beyond the whiskers.  Quartiles are exact
-    (:func:`exact_quantiles`); whiskers and outliers come from one more pass with the group's fences attached.
+    values beyond the whiskers.  All of it is exact and comes from the counts
+    per distinct value, so ``df`` is read once.
     """
-    v = F.col(value).cast("double")
-    rows = df.where(v.isNotNull()).select(*by, v.alias("__v"))
-    q = exact_quantiles(rows, by, "__v", [0.25, 0.5, 0.75])
-    q = q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-    q = q.withColumn("__lo", F.col("q1") - F.lit(multiplier) * (F.col("q3") - F.col("q1"))) \
-         .withColumn("__hi", F.col("q3") + F.lit(multiplier) * (F.col("q3") - F.col("q1")))
-    fenced = rows.join(q.select(*by, "__lo", "__hi"), list(by), "inner")
-    whiskers = fenced.groupBy(*by).agg(
-        F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("whisker_low"),
-        F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("whisker_high"),
-        F.count_if((F.col("__v") < F.col("__lo")) | (F.col("__v") > F.col("__hi"))).alias("n_outliers"))
+    counts = value_counts(df, by, value)
+    q = quantiles_of_counts(counts, by, [0.25, 0.5, 0.75]).select(
+        *by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    fence = F.lit(multiplier) * (F.col("q3") - F.col("q1"))
+    q = stored(q.withColumn("lo", F.col("q1") - fence).withColumn("hi", F.col("q3") + fence), "fences")
+    whiskers = counts.join(q.select(*by, "lo", "hi"), list(by), "inner").groupBy(*by).agg(
+        F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("whisker_low"),
+        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high"),
+        F.coalesce(F.sum(F.when((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi")), F.col("k"))), F.lit(0))
+        .alias("n_outliers"))
     return q.join(whiskers, list(by), "inner").select(
         *by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
+
+
+def lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000,
+                  most: int = 100_000) -> dict[str, object]:
+    """Exact lower median (rank ceil(n / 2)) of each column; null for a column without values.
+
+    One pass estimates a narrow range around every median, one counts the
+    values below and within it, and one orders the distinct values within.
+    Only the last pass moves values, ``most`` of a column at a time: a range
+    that holds more is narrowed again.  The estimates only choose the ranges,
+    so the result doesn't depend on them.
+    """
+    values = {c: F.col(c).cast("double") for c in columns}
+    first = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values.values())],
+                   *[F.percentile_approx(v, [0.5 - 3 / accuracy, 0.5 + 3 / accuracy], accuracy).alias(f"r{i}")
+                     for i, v in enumerate(values.values())]).first()
+    wanted = {c: (first[f"n{i}"] + 1) // 2 for i, c in enumerate(columns)}  # rank within the range, from 1
+    ranges = {c: first[f"r{i}"] for i, c in enumerate(columns) if wanted[c]}
+    within = {c: F.lit(True) for c in ranges}
+    found, small = {}, {}
+    while ranges:
+        counts = df.agg(*[F.struct(
+            F.count_if(within[c] & (values[c] < low)).alias("below"),
+            F.count_if(within[c] & values[c].between(low, high)).alias("inside"))
+            .alias(c) for c, (low, high) in ranges.items()]).first()
+        wide = {}
+        for c, (low, high) in ranges.items():
+            below, inside = counts[c]
+            if wanted[c] <= below:
+                within[c] = within[c] & (values[c] < low)
+            elif wanted[c] > below + inside:
+                within[c], wanted[c] = within[c] & (values[c] > high), wanted[c] - below - inside
+            else:
+                within[c], wanted[c] = within[c] & values[c].between(low, high), wanted[c] - below
+                if low == high:
+                    found[c] = low
+                elif inside <= most:
+                    small[c] = within[c]
+                if low == high or inside <= most:
+                    continue
+            wide[c] = F.when(within[c], values[c])
+        ranges = {}
+        if wide:
+            sizes = df.agg(*[F.count(v).alias(c) for c, v in wide.items()]).first()
+            cuts = {c: [min(max(wanted[c] / sizes[c] + d / accuracy, 0.0), 1.0) for d in (-3, 0, 3)] for c in wide}
+            estimates = df.agg(*[F.struct(F.percentile_approx(v, cuts[c], accuracy), F.min(v), F.max(v)).alias(c)
+                                 for c, v in wide.items()]).first()
+            for c in wide:
+                (low, middle, high), least, greatest = estimates[c]
+                # A range that leaves nothing out would never end; its middle value leaves out itself at least.
+                ranges[c] = (middle, middle) if (low, high) == (least, greatest) else (low, high)
+    if small:
+        kept = df.select(F.inline(F.filter(F.array(*[
+            F.struct(F.lit(c).alias("c"), F.when(inside, values[c]).alias("v")) for c, inside in small.items()]),
+            lambda x: x["v"].isNotNull()))).groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
+        upto = kept.withColumn("upto", F.sum("k").over(Window.partitionBy("c").orderBy("v")))
+        rank = F.element_at(F.create_map(*[F.lit(x) for c in small for x in (c, wanted[c])]), F.col("c"))
+        medians = upto.where(F.col("upto") >= rank).groupBy("c").agg(F.min("v").alias("v"))
+        found |= {r["c"]: r["v"] for r in medians.collect()}
+    whole = {f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType)}
+    return {c: int(found[c]) if c in whole and c in found else found.get(c) for c in columns}

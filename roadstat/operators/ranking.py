@@ -6,8 +6,7 @@ slices at sketch quantiles (one small aggregate), so every slice holds about
 the same number of rows and equal values always share a slice.  A row's
 rank is its rank inside its slice plus the number of its group's rows in
 lower slices, a prefix sum over a table with one row per group and slice.
-The slice of a row is a pure function of its value, so every branch of the
-plan agrees on it.  Ties are counted, not sorted: the windows order the
+The slices are stored before use, so every branch of the plan agrees on them.  Ties are counted, not sorted: the windows order the
 distinct values of a slice.
 """
 
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadstat.session import stored
+
 
 def percent_rank_within(df: DataFrame, group: str, value: str, output: str = "pct_rank",
                         slices: int | None = None, accuracy: int = 1000) -> DataFrame:
@@ -30,7 +31,7 @@ def percent_rank_within(df: DataFrame, group: str, value: str, output: str = "pc
     bounds = df.groupBy(group).agg(F.percentile_approx(value, probs, accuracy).alias("__bounds"))
     sliced = df.select(group, value).join(bounds, group, "inner").select(
         group, value, F.size(F.filter("__bounds", lambda b: b < F.col(value))).alias("__slice"))
-    per_value = sliced.groupBy(group, "__slice", value).agg(F.count(F.lit(1)).alias("__c"))
+    per_value = stored(sliced.groupBy(group, "__slice", value).agg(F.count(F.lit(1)).alias("__c")), "sliced_values")
     earlier_values = (Window.partitionBy(group, "__slice").orderBy(value)
                       .rowsBetween(Window.unboundedPreceding, -1))
     in_slice = per_value.withColumn("__below", F.coalesce(F.sum("__c").over(earlier_values), F.lit(0)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job assumes: adaptive execution (runtime coalescing,
 # broadcast conversion of small shuffled sides and skew-join splitting), ANSI
@@ -70,3 +70,15 @@ def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one written table."""
     return f"{work_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work folder and read it from there.
+
+    Several branches of a plan then see the same rows, even if computing them
+    again could give others (sketches depend on the order in which partial
+    results are merged).
+    """
+    path = table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

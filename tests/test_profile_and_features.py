@@ -10,9 +10,9 @@ from roadstat.operators.profile import (
     correlation_matrix,
     describe,
     dispersion,
-    lower_medians,
     pair_density,
 )
+from roadstat.operators.quantiles import lower_medians
 
 
 def test_lower_median_and_fill(spark):

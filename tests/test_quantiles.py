@@ -1,6 +1,6 @@
 import pytest
 
-from roadstat.operators.quantiles import box_stats, iqr_filter, iqr_outliers, quartile_fences
+from roadstat.operators.quantiles import box_stats, iqr_filter, iqr_outliers, lower_medians, quartile_fences
 
 
 def test_interpolated_fences(spark):
@@ -62,3 +62,24 @@ def test_exact_quantiles_match_percentile_with_ties(spark):
     for g in want:
         assert got[g][0] == want[g][0]
         assert got[g][1] == pytest.approx(want[g][1], abs=1e-12)
+
+
+def test_medians_and_box_stats_equal_a_sort_however_rows_are_spread(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    data = [(float(x) if rng.random() > 0.1 else None, int(i), 7, None) for x, i in
+            zip(np.round(rng.lognormal(sigma=4, size=3000), 3), rng.integers(0, 40, 3000))]
+    df = spark.createDataFrame(data, "x double, i long, same long, none long")
+    x, i = sorted(r[0] for r in data if r[0] is not None), sorted(r[1] for r in data)
+    want = {"x": x[(len(x) + 1) // 2 - 1], "i": i[1499], "same": 7, "none": None}
+    boxes = set()
+    for parts in (1, 3, 7):
+        spread = df.repartition(parts, "x")
+        assert lower_medians(spread, df.columns) == want
+        assert lower_medians(spread, df.columns, accuracy=10, most=5) == want  # several rounds of narrowing
+        boxes.add(tuple(box_stats(spread, ["same"], "x").first()))
+    q1, median, q3 = np.percentile(x, [25, 50, 75])
+    inside = [v for v in x if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
+    assert len(boxes) == 1
+    assert boxes.pop() == pytest.approx((7, len(x), q1, median, q3, inside[0], inside[-1], len(x) - len(inside)))
