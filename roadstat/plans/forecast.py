@@ -49,6 +49,7 @@ from roadstat.plans.panel import (
 )
 from roadstat.schema import CLASS_CODE, PAIR_CODE, PANEL_MEASURES, RATE, SEVEN_COUNTS
 from roadstat.session import table_path
+from roadstat.sources.tables import files_key
 
 log = logging.getLogger(__name__)
 
@@ -163,9 +164,7 @@ _MODELS: dict[tuple, ForecastModels] = {}
 def forecast_models(spark: SparkSession, folder: str) -> ForecastModels:
     """Fitted models for a folder's panel, fitted again when its files have changed."""
     panel = read_panel(spark, folder)
-    files = panel.select("_metadata.file_path", "_metadata.file_modification_time").groupBy().agg(
-        F.max("file_modification_time"), F.count("*"), F.approx_count_distinct("file_path"))
-    key = (spark.sparkContext.applicationId, folder, *files.first())
+    key = (spark.sparkContext.applicationId, folder, files_key(panel))
     if key not in _MODELS:
         _MODELS[key] = fit_forecast_models(spark, panel)
     return _MODELS[key]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_location(folder: str, name: str) -> str:
@@ -32,3 +33,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+
+
+def files_key(df: DataFrame) -> tuple:
+    """Identifies the files that a table is read from, by their names, sizes and times.
+
+    It changes when any of them is added, removed or replaced.
+    """
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(20,0)")).cast("string")).first())
