@@ -137,23 +137,24 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def infer_column_types(df: DataFrame) -> DataFrame:
+def infer_column_types(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Narrowest type each column supports, as CSV type inference would find.
 
     Stored numeric columns keep their type.  Text columns are ``bigint`` when
     every value is a whole number in the 64-bit range, ``double`` when every
-    value is a decimal number, else ``string``.  One pass over the table.
+    value is a decimal number, else ``string``.  Nulls fit every type.  One
+    pass over the table; with ``by``, types are found for each group of rows.
     """
     aggs, specs = [], []
-    for i, field in enumerate(df.schema.fields):
+    for i, field in enumerate(f for f in df.schema.fields if f.name not in by):
         c = F.col(field.name)
         aggs += [F.count(c).alias(f"v{i}"), F.count_if(c.isNull()).alias(f"z{i}")]
         if isinstance(field.dataType, T.StringType):
             whole = c.rlike(WHOLE_PATTERN) & c.try_cast("bigint").isNotNull()
             aggs += [F.count_if(~c.rlike(DECIMAL_PATTERN)).alias(f"x{i}"),
-                     F.count_if(~whole).alias(f"w{i}")]
+                     F.count_if(c.isNotNull() & ~whole).alias(f"w{i}")]
         specs.append((i, field))
-    stats = df.agg(*aggs)
+    stats = df.groupBy(*by).agg(*aggs)
     rows = []
     for i, field in specs:
         n_values = F.col(f"v{i}")
@@ -170,4 +171,4 @@ def infer_column_types(df: DataFrame) -> DataFrame:
             F.lit(field.name).alias("column_name"), inferred.alias("inferred_type"),
             n_values.alias("n_values"), F.col(f"z{i}").alias("n_null"),
             not_numeric.cast("bigint").alias("n_not_numeric")))
-    return stats.select(F.inline(F.array(*rows)))
+    return stats.select(*by, F.inline(F.array(*rows)))
