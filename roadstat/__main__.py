@@ -14,7 +14,17 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadstat.plans import forecast, indicators, monthly_merge, monthly_series, panel, quality, rate_table
+from roadstat.plans import (
+    exposure,
+    forecast,
+    indicators,
+    model_selection,
+    monthly_merge,
+    monthly_series,
+    panel,
+    quality,
+    rate_table,
+)
 from roadstat.streaming import jobs as streams
 
 JOBS = {
@@ -92,6 +102,10 @@ JOBS = {
     "rank_rate_drivers": forecast.rank_rate_drivers_job,
     "feature_importance_all": forecast.feature_importance_all_job,
     "forecast_backtest_by_model": forecast.backtest_by_model_job,
+    "select_forecast_model": model_selection.select_forecast_model_job,
+    "publish_forecast_2025": model_selection.publish_forecast_job,
+    "exposure_rate_model": exposure.exposure_rate_model_job,
+    "track_forecast_2025": streams.forecast_tracking_job,
     "stream_collision_ingest": streams.collision_ingest_job,
     "stream_national_monthly_totals": streams.national_totals_job,
     "stream_fleet_totals": streams.fleet_totals_job,

@@ -185,6 +185,7 @@ def lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000,
     so the result doesn't depend on them.
     """
     values = {c: F.col(c).cast("double") for c in columns}
+    columns = list(values)
     first = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values.values())],
                    *[F.percentile_approx(v, [0.5 - 3 / accuracy, 0.5 + 3 / accuracy], accuracy).alias(f"r{i}")
                      for i, v in enumerate(values.values())]).first()

@@ -46,6 +46,7 @@ from roadstat.plans.panel import (
     impute_train_medians,
     read_panel,
     train_test_split,
+    with_dates,
 )
 from roadstat.schema import CLASS_CODE, PAIR_CODE, PANEL_MEASURES, RATE, SEVEN_COUNTS
 from roadstat.session import table_path
@@ -292,8 +293,9 @@ def backtest_by_model(panel: DataFrame, test_year: int = 2024, rounds: int = 50,
 # Feature importance ------------------------------------------------------------
 
 def importance_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Dated rows with a rate, nulls filled with the medians of the whole panel, and their numeric features."""
     rows = dated_rates(panel)
-    filled = fill_median(rows, feature_columns(rows) + ["year", "month"])
+    filled = fill_median(rows, feature_columns(rows) + ["year", "month"], fit_on=with_dates(panel))
     return with_code_labels(filled, CODES), list(PANEL_MEASURES) + ["year", "month"]
 
 
