@@ -22,8 +22,10 @@ from roadstat.plans import (
     monthly_merge,
     monthly_series,
     panel,
+    panel_measures,
     quality,
     rate_table,
+    source_forecast,
 )
 from roadstat.streaming import jobs as streams
 
@@ -106,6 +108,10 @@ JOBS = {
     "publish_forecast_2025": model_selection.publish_forecast_job,
     "exposure_rate_model": exposure.exposure_rate_model_job,
     "track_forecast_2025": streams.forecast_tracking_job,
+    "recover_panel_measures": panel_measures.recover_panel_measures_job,
+    "redundant_measures": panel_measures.redundant_measures_job,
+    "decompose_rate_series": monthly_series.decompose_rates_job,
+    "forecast_from_sources": source_forecast.forecast_from_sources_job,
     "stream_collision_ingest": streams.collision_ingest_job,
     "stream_national_monthly_totals": streams.national_totals_job,
     "stream_fleet_totals": streams.fleet_totals_job,

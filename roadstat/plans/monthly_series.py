@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.operators.cleaning import clean_collision_counts
-from roadstat.plans.panel import read_panel, rolling_30d_rate, with_dates
+from roadstat.plans.panel import dated_rates, read_panel, rolling_30d_rate, with_dates
 from roadstat.schema import COLLISION_MEASURES, KEY, PANEL_MEASURES, RATE
 from roadstat.sources.tables import read_table
 
@@ -43,6 +43,33 @@ def fill_missing_months(collision_raw: DataFrame) -> DataFrame:
     return rows.select(*KEY, *[value(c).alias(c) for c in COLLISION_MEASURES], filled.alias("n_filled"))
 
 
+def decompose_rates(panel: DataFrame) -> DataFrame:
+    """Split each district's monthly mean rate into trend, seasonal part and residual.
+
+    The trend is the mean of the year around a month: 13 months, of which the
+    first and last count half.  It is null if one of them has no rate.  The
+    seasonal part is a calendar month's mean distance from the trend, shifted
+    so that a district's twelve sum to 0; it needs all twelve.
+
+    The rates are grouped first; all windows then share one shuffle by district.
+    """
+    monthly = dated_rates(panel).groupBy("district_id", F.trunc("date", "month").alias("date")) \
+        .agg(F.avg(RATE).alias("rate"))
+    district = Window.partitionBy("district_id")
+    year = district.orderBy(F.year("date") * 12 + F.month("date")).rangeBetween(-6, 6)
+    ends = F.first("rate").over(year) + F.last("rate").over(year)
+    trend = F.when(F.count("rate").over(year) == 13, (F.sum("rate").over(year) - ends / 2) / 12)
+    month = Window.partitionBy("district_id", F.month("date"))
+    with_trend = monthly.withColumn("trend", trend) \
+        .withColumn("distance", F.avg(F.col("rate") - F.col("trend")).over(month)) \
+        .withColumn("rows", F.count(F.lit(1)).over(month))
+    known = F.size(F.collect_set(F.when(F.col("distance").isNotNull(), F.month("date"))).over(district))
+    # Each calendar month counts once, however many rows it has.
+    seasonal = F.when(known == 12, F.col("distance") - F.sum(F.col("distance") / F.col("rows")).over(district) / 12)
+    return with_trend.withColumn("seasonal", seasonal).select(
+        *KEY, "rate", "trend", "seasonal", (F.col("rate") - F.col("trend") - F.col("seasonal")).alias("residual"))
+
+
 def rate_change_points(panel: DataFrame, factor: float = 2.0) -> DataFrame:
     """Dates on which a district's rolling mean rate shifts by more than ``factor`` deviations.
 
@@ -97,3 +124,7 @@ def rate_change_points_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def lagged_rate_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
     return lagged_rate_drivers(read_panel(spark, folder))
+
+
+def decompose_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decompose_rates(read_panel(spark, folder))

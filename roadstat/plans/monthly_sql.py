@@ -64,3 +64,20 @@ SELECT measure, lag::INT AS lag, count(y) AS n,
 FROM x CROSS JOIN range(13) t(lag) LEFT JOIN y ON y.district_id = x.district_id AND y.m = x.m + lag
 GROUP BY measure, lag
 """
+
+DECOMPOSE_RATES_SQL = f"""
+WITH monthly AS (
+  SELECT district_id, date_trunc('month', date)::DATE AS date, year(date) * 12 + month(date) AS m, avg(accident_rate) AS rate
+  FROM ({DATED_SQL}) WHERE date IS NOT NULL AND accident_rate IS NOT NULL GROUP BY ALL),
+trends AS (
+  SELECT a.district_id, a.m, sum(b.rate * CASE WHEN abs(a.m - b.m) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend
+  FROM monthly a JOIN monthly b ON a.district_id = b.district_id AND abs(a.m - b.m) <= 6
+  GROUP BY ALL HAVING count(*) = 13),
+distances AS (
+  SELECT district_id, month(date) AS month, avg(rate - trend) AS distance
+  FROM monthly JOIN trends USING (district_id, m) GROUP BY ALL),
+centres AS (SELECT district_id, avg(distance) AS centre FROM distances GROUP BY ALL HAVING count(*) = 12)
+SELECT a.district_id, a.date, rate, trend, distance - centre AS seasonal, rate - trend - (distance - centre) AS residual
+FROM monthly a LEFT JOIN trends USING (district_id, m) LEFT JOIN centres USING (district_id)
+LEFT JOIN distances d ON d.district_id = a.district_id AND d.month = month(a.date)
+"""

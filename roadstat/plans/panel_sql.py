@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from roadstat.plans.sql_parts import panel_date
-from roadstat.schema import PANEL_COLUMNS, PANEL_MEASURES
+from roadstat.schema import DISTRICT_COLUMNS, PANEL_COLUMNS, PANEL_MEASURES
 
 _PD = panel_date()
 _NUMERIC = [c for c in PANEL_COLUMNS if c != "date_str"]
@@ -196,3 +196,14 @@ FROM (SELECT district_id, month, count(*) AS n, sum(accident_rate) AS s
       FROM ({_HIST}) WHERE accident_rate IS NOT NULL GROUP BY district_id, month)
 WINDOW w AS (PARTITION BY district_id)
 """
+
+RECOVER_PANEL_MEASURES_SQL = f"""
+WITH dated AS ({DATED_SQL}),
+shared AS (
+  SELECT district_id, date,
+    {', '.join(f'CASE WHEN count(DISTINCT {c}) = 1 THEN min({c}) END AS {c}' for c in DISTRICT_COLUMNS)}
+  FROM dated WHERE date IS NOT NULL GROUP BY ALL)
+SELECT {', '.join(f'coalesce(p.{c}, s.{c}) AS {c}' if c in DISTRICT_COLUMNS else f'p.{c}' for c in PANEL_COLUMNS)},
+  ({' + '.join(f'(p.{c} IS NULL AND s.{c} IS NOT NULL)::INT' for c in DISTRICT_COLUMNS)})::INT AS n_recovered
+FROM dated p LEFT JOIN shared s USING (district_id, date)
+"""

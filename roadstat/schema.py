@@ -95,6 +95,9 @@ PANEL_COLUMNS = (
 # The seven counts used by the clustering and linear-regression jobs.
 SEVEN_COUNTS = CASUALTY_MEASURES + SEVERITY
 
+# Panel columns that all rows of a district and date repeat.
+DISTRICT_COLUMNS = tuple(c for c in PANEL_MEASURES if c not in LEARNER_MEASURES) + (RATE,)
+
 # Source tables keyed by district and month.
 MONTHLY_SOURCES = (
     "collision_counts",

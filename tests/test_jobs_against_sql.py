@@ -14,6 +14,7 @@ from roadstat.plans import (
     monthly_series,
     monthly_sql,
     panel,
+    panel_measures,
     panel_sql,
     quality,
     rate_table,
@@ -53,6 +54,8 @@ CASES = [
     ("fill_months", monthly_series.fill_missing_months_job, monthly_sql.FILL_MISSING_MONTHS_SQL),
     ("change_points", monthly_series.rate_change_points_job, monthly_sql.RATE_CHANGE_POINTS_SQL),
     ("lagged_drivers", monthly_series.lagged_rate_drivers_job, monthly_sql.LAGGED_RATE_DRIVERS_SQL),
+    ("decompose", monthly_series.decompose_rates_job, monthly_sql.DECOMPOSE_RATES_SQL),
+    ("recover", panel_measures.recover_panel_measures_job, panel_sql.RECOVER_PANEL_MEASURES_SQL),
     ("severity_mix", indicators.severity_mix_job, indicators_sql.SEVERITY_MIX_BY_YEAR_SQL),
     ("per_10k_vehicles", indicators.accidents_per_10k_job, indicators_sql.ACCIDENTS_PER_10K_VEHICLES_SQL),
     ("endorsement_rate", indicators.probation_endorsement_job, indicators_sql.PROBATION_ENDORSEMENT_RATE_SQL),
