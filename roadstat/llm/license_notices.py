@@ -56,6 +56,34 @@ NOTICES = {
     "all-rights-reserved": ["All rights reserved."],
 }
 
+# Names of licences by SPDX identifier, as short statements give them.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU GPL v2", "GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU GPL v3", "GPL v3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "LGPL v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "LGPL v3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "AGPL v3", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0"],
+    "OFL-1.1": ["SIL Open Font License 1.1"],
+}
+PHRASES = ["licensed under the {}", "released under the {}", "distributed under the {}", "available under the {}",
+           "under the terms of the {}", "licensed under {}", "released under {}"]
+
+
+def short_statements() -> list[tuple[str, str]]:
+    """Licences and the short statements that name them, in words or by identifier."""
+    found = [(license, phrase.format(name)) for license, names in NAMES.items() for name in names for phrase in PHRASES]
+    for license in [*NAMES, *(name for name in NOTICES if name.startswith("CC-"))]:
+        endings = ["", "-only", "-or-later"] if "GPL" in license else [""]
+        found += [(license, f"SPDX-License-Identifier: {license}{ending}") for ending in endings]
+    return found
+
 
 def notice_words(text: str) -> list[str]:
     """Words in lower case, without punctuation at their ends."""
@@ -136,13 +164,24 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
 
 
 def best_stretch(pairs: list[tuple[int, int]], density: float = DENSITY) -> tuple[int, int, int]:
-    """The most aligned words within a dense stretch of text: count, first and last place."""
+    """The most aligned words within a dense stretch of text: count, first and last place.
+
+    A stretch is dense if the number of pairs less ``density`` times the place
+    hardly falls from its first to its last pair.  The longest one begins where
+    that balance is lower than ever before, so one pass back over those places
+    finds it.
+    """
+    balance = [i - density * place for i, (_, place) in enumerate(pairs)]
+    lows: list[int] = []
+    for i, value in enumerate(balance):
+        if not lows or value < balance[lows[-1]]:
+            lows.append(i)
     best = (0, 0, 0)
-    for i in range(len(pairs)):
-        for j in range(len(pairs) - 1, i + best[0] - 1, -1):
-            if j - i + 1 >= density * (pairs[j][1] - pairs[i][1] + 1):
-                best = max(best, (j - i + 1, pairs[i][1], pairs[j][1]), key=lambda x: x[0])
-                break
+    for last in range(len(pairs) - 1, -1, -1):
+        while lows and balance[last] - balance[lows[-1]] >= density - 1 - 1e-9:
+            first = lows.pop()
+            if last - first + 1 >= max(1, best[0]):
+                best = (last - first + 1, pairs[first][1], pairs[last][1])
     return best
 
 
@@ -160,6 +199,7 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, c
     """
     known = [(name, text, notice_words(text)) for name, texts in (notices or NOTICES).items() for text in texts]
     if notices is None:
+        known += [(name, text, notice_words(text)) for name, text in short_statements()]
         known += [(name, WHOLE, notice_words(text)) for name, text in license_texts().items()]
     known = [(name, notice, own, Counter(own), _fewest_words(own, coverage)) for name, notice, own in known]
     vocabulary = {w for _, _, words, *_ in known for w in words}
@@ -169,7 +209,7 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, c
         present = vocabulary.intersection(notice_words(text))
         words = None
         for name, notice, own, times, fewest in known:
-            if len(present) < fewest or sum(times[w] for w in present) < coverage * len(own):
+            if len(present) < fewest or sum(n for w, n in times.items() if w in present) < coverage * len(own):
                 continue  # no alignment can cover enough
             words = words or notice_words(text)
             for first in _openings(own, words, coverage):

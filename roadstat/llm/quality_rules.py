@@ -5,16 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.llm.tables import in_small_batches, stored
 from roadstat.llm.words import mix, text_slices, word_blocks
 from roadstat.sources.tables import table_location
 
-RISK = 0.02  # largest share of good documents that all rules together may reject in a stratum
+RISK = 0.02  # largest share of good documents that the rules together may reject in a stratum
 CONFIDENCE = 0.95  # probability that the limit holds in every stratum
-STEPS = 50  # cutoffs tried for each rule, evenly spaced from 1 down to 0
+STEPS = 50  # values told apart for each measure, evenly spaced from 0 to 1
+# Cutoffs tried, from lenient to strict: a document goes if no more than this share of its stratum is as extreme.
+CUTOFFS = [0.001, 0.002, 0.005, 0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5]
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -83,49 +85,64 @@ def binomial_tail(hits: int, trials: int, chance: float) -> float:
     return float(min(1.0, np.exp(logs - logs.max()).sum() * np.exp(logs.max())))
 
 
-def _step(value: Column, steps: int) -> Column:
-    return F.ceil(value * steps).cast("int")
+def _step(rule: str) -> Column:
+    return F.ceil(F.expr(RULES[rule]) * STEPS).cast("int")
 
 
-def controlled_cutoffs(good: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE,
-                       steps: int = STEPS) -> DataFrame:
-    """The strictest safe cutoff of every rule in every stratum: ``stratum, rule, step``.
+def with_rarity(measures: DataFrame) -> DataFrame:
+    """Add ``rarities``, for every rule the share of the stratum's documents that are at least as extreme.
 
-    A rule rejects documents whose measure is over ``(step - 1) / steps``.
-
-    ``good`` holds the measures of documents known to be good.  Cutoffs are
-    tried from lenient to strict while an exact binomial test shows that the
-    rule rejects no more than its part of ``risk``.  Testing in that fixed
-    order needs no correction along the way; the error allowed is divided
-    over the rules and strata.  A rule without a safe cutoff does not apply.
+    Labels play no part in it, so it may serve as a score that labelled
+    documents test.  At most ``STEPS + 1`` shares per rule describe a stratum.
+    """
+    steps = F.create_map(*[x for rule in RULES for x in (F.lit(rule), _step(rule))])
+    counts = measures.select("stratum", F.explode(steps).alias("rule", "step")).groupBy("stratum", "rule", "step").count()
+    rule = Window.partitionBy("stratum", "rule")
+    above = F.sum("count").over(rule.orderBy(F.desc("step")))
+    shares = counts.select("stratum", F.struct("rule", "step").alias("at"), (above / F.sum("count").over(rule)).alias("share")) \
+        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("at", "share"))).alias("shares"))
+    rarity = [F.col("shares")[F.struct(F.lit(rule).alias("rule"), _step(rule).alias("step"))] for rule in RULES]
+    return measures.join(shares, "stratum").withColumn("rarities", F.array(*rarity)).drop("shares")
+
+
+def controlled_cutoffs(good: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE) -> DataFrame:
+    """The strictest safe cutoff of every stratum: ``stratum, cutoff``.
+
+    ``good`` holds ``stratum, rarity`` of documents known to be good; those with
+    a rarity up to the cutoff would be rejected.  Cutoffs are tried from lenient
+    to strict while an exact binomial test shows that no more than ``risk`` of
+    the good documents are rejected.  Testing in that fixed order needs no
+    correction along the way; the error allowed is divided over the strata.  A
+    stratum without a safe cutoff has none.
     """
-    counts = good.select("stratum", F.explode(F.create_map(*[x for name, measure in RULES.items() for x in
-                                                              (F.lit(name), F.expr(measure))])).alias("rule", "value")) \
-        .groupBy("stratum", "rule", _step(F.col("value"), steps).alias("step")).count()
-    counts = stored(counts, "rule-counts")
-    tests = max(1, counts.select("stratum", "rule").distinct().count())
-    error, share = (1 - confidence) / tests, risk / len(RULES)
-
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        at = np.bincount(rows["step"], weights=rows["count"], minlength=steps + 1)
-        cutoff = None
-        for step in range(steps, 0, -1):
-            if binomial_tail(int(at[step:].sum()), int(at.sum()), share) > error:
-                break
-            cutoff = step
-        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "rule": [rows["rule"].iloc[0]],
-                             "step": pd.array([cutoff], dtype="Int32")})
-
-    return counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, step int") \
-        .where("step is not null")
+    counts = stored(good.groupBy("stratum").agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("rarity") <= c).alias(f"n{i}") for i, c in enumerate(CUTOFFS)]),
+        "good-counts")
+    error = (1 - confidence) / max(1, counts.count())
+
+    def choose(batches):
+        for rows in batches:
+            cutoffs = []
+            for row in rows.itertuples():
+                cutoffs.append(None)
+                for i, cutoff in enumerate(CUTOFFS):
+                    if binomial_tail(int(getattr(row, f"n{i}")), int(row.n), risk) > error:
+                        break
+                    cutoffs[-1] = cutoff
+            yield pd.DataFrame({"stratum": rows["stratum"], "cutoff": pd.array(cutoffs, dtype="Float64")})
+
+    return counts.mapInPandas(choose, "stratum string, cutoff double").where("cutoff is not null")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE) -> DataFrame:
     """Judge every document by fixed base rules, then by risk-controlled cutoffs.
 
     The base rules reject documents of fewer than 50 words, and those with more
-    than half of their words in repeated three-word runs.  The strata are the
-    languages; ``labels`` (``doc_id, quality``) marks good documents with 1.
+    than half of their words in repeated three-word runs.  Of the others, those
+    go whose most extreme measure is rarer in their stratum than its cutoff.
+    One cutoff for all measures needs fewer labels than one for each.  The
+    strata are the languages; ``labels`` (``doc_id, quality``) marks good
+    documents with 1.
 
     Returns the measures, ``base_failed``, ``failed_rules`` and ``kept`` for
     every document.  A null text counts as empty.  A document without an id is
@@ -135,15 +152,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = RISK, confid
         F.col("doc_id").cast("long"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("stratum"),
         F.col("text").cast("string"))), "text-measures") \
         .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
+    scored = with_rarity(measures.where("not base_failed"))
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    cutoffs = controlled_cutoffs(measures.where("not base_failed").join(good, "doc_id", "left_semi"), risk, confidence)
-    limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("limits"))
-    failed = F.array_compact(F.array(*[F.when(_step(F.expr(measure), STEPS) >= F.col("limits")[name], F.lit(name))
-                                       for name, measure in RULES.items()]))
-    return measures.join(limits, "stratum", "left") \
-        .withColumn("failed_rules", F.coalesce(failed, F.array().cast("array<string>"))) \
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
+    cutoffs = controlled_cutoffs(scored.join(good, "doc_id", "left_semi").select(
+        "stratum", F.array_min("rarities").alias("rarity")), risk, confidence)
+    failed = F.array_compact(F.array(*[F.when(F.col("rarities")[i] <= F.col("cutoff"), F.lit(rule))
+                                       for i, rule in enumerate(RULES)]))
+    none = F.array().cast("array<string>")
+    judged = scored.join(cutoffs, "stratum", "left").withColumn("failed_rules", F.coalesce(failed, none)) \
+        .unionByName(measures.where("base_failed").withColumn("failed_rules", none), allowMissingColumns=True)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

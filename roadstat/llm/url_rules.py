@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from html import unescape
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def declared_targets(url: str, html: str) -> list[str]:
             target = found[1]
         if target:
             try:
-                targets.append(urljoin(url, target.strip()))
+                targets.append(urljoin(url, unescape(target).strip()))
             except ValueError:
                 continue
     return list(dict.fromkeys(targets))
@@ -55,8 +56,18 @@ def page_links(pages: DataFrame) -> DataFrame:
         .mapInArrow(find, "url string, target string")
 
 
-def _without_fragment(url: str) -> Column:
-    return F.substring_index(url, "#", 1)
+def comparable(url: str) -> Column:
+    """An address in the form in which equal ones are equal text.
+
+    Scheme and host are in lower case; a default port and the part after ``#``
+    are left out; an empty path is ``/``.
+    """
+    pattern = r"(?s)^\s*([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^#]*).*$"
+    site = F.regexp_replace(F.lower(F.regexp_extract(url, pattern, 1)),
+                            r"(?s)^(?:(http://.*):80|(https://.*):443|(.*[^:/]):)$", "$1$2$3")
+    rest = F.rtrim(F.regexp_extract(url, pattern, 2))
+    return F.when(F.col(url).rlike(pattern), F.concat(site, F.when(rest.startswith("/"), "").otherwise("/"), rest)) \
+        .otherwise(F.substring_index(url, "#", 1))
 
 
 def address_parts(url: str = "url") -> tuple[Column, Column]:
@@ -83,17 +94,18 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
     """Allow or block every page by rules on its address and on those of its aliases.
 
     Addresses are aliases if redirects or canonical links connect them, over
-    any number of steps; parts after ``#`` don't matter.  ``redirects``
+    any number of steps.  They are compared by :func:`comparable`.  ``redirects``
     (``url, target``) adds links to those that the pages declare.  The longest
     rule that fits the page's own address decides.  Without one, an allowed
     alias allows the page, else a blocked alias blocks it, else it is allowed.
 
-    Returns ``page_id, host, path, rule, verdict`` for every row.
+    Returns ``page_id, host, path, rule, verdict`` for every row, repeated ones
+    included.  A null address has no aliases and is allowed.
     """
     links = page_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    links = stored(links.select(_without_fragment("url").alias("a"), _without_fragment("target").alias("b")), "url-links")
+    links = stored(links.select(comparable("url").alias("a"), comparable("target").alias("b")), "url-links")
     aliases = stored(connected_components(links), "url-aliases")
     host, path = address_parts("node")
     verdict = matching_rule(host, path, rules)["verdict"]
@@ -101,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
         .agg(F.min("verdict").alias("alias_verdict"))  # allow sorts before block
     inherited = aliases.join(decided.where("alias_verdict is not null"), "component").select("node", "alias_verdict")
     host, path = address_parts()
-    return pages.select("page_id", host.alias("host"), path.alias("path"), _without_fragment("url").alias("node")) \
+    return pages.select("page_id", host.alias("host"), path.alias("path"), comparable("url").alias("node")) \
         .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)) \
         .join(inherited, "node", "left") \
         .select("page_id", "host", "path", "match.rule",

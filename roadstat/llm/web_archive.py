@@ -170,18 +170,21 @@ def read_archives(archives: DataFrame, chunk: int = CHUNK) -> DataFrame:
 def archive_records(chunks: DataFrame) -> DataFrame:
     """One row per record of a chunk table, with the size and digest of its full payload.
 
-    A revisit record takes its size from the record that it refers to, and its
-    digest must equal that record's.
+    A revisit record takes its size from the record that it refers to; it is
+    not intact if that record has no payload with the declared digest.  Several
+    records may have the same id.
     """
-    records = chunks.where("last").select("record_id", "record_type", "refers_to", "declared_digest",
-                                          "bytes_so_far", "digest_so_far")
-    records = stored(records, "archive-records")
-    payloads = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("holder"), F.col("bytes_so_far").alias("payload_bytes"),
-        F.col("digest_so_far").alias("payload_digest"))
-    return records.withColumn("holder", F.coalesce("refers_to", "record_id")).join(payloads, "holder", "left") \
-        .select("record_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
-                (F.col("payload_digest") == F.col("declared_digest")).alias("intact"))
+    records = stored(chunks.where("last").select("record_id", "record_type", "refers_to", "declared_digest",
+                                                 "bytes_so_far", "digest_so_far"), "archive-records")
+    responses = records.where("record_type = 'response'").select(
+        "record_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"),
+        "record_type", "refers_to", (F.col("digest_so_far") == F.col("declared_digest")).alias("intact"))
+    payloads = responses.select(F.col("record_id").alias("refers_to"), F.col("payload_digest").alias("declared_digest"),
+                                "payload_digest", "payload_bytes").distinct()
+    revisits = records.where("record_type = 'revisit'").join(payloads, ["refers_to", "declared_digest"], "left")
+    return responses.unionByName(revisits.select(
+        "record_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        F.col("payload_digest").isNotNull().alias("intact")))
 
 
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:

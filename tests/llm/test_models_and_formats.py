@@ -13,7 +13,7 @@ import corpus_pipeline
 from roadstat.llm import quality_classifier
 from roadstat.llm.benchmark_leaks import ItemIndex, find_leaks
 from roadstat.llm.byte_bpe import RANK_FILE, PrefixEncoder, decode_documents, encode_documents, read_ranks
-from roadstat.llm.quality_rules import RULES, binomial_tail, judge_quality, text_measures
+from roadstat.llm.quality_rules import CUTOFFS, RULES, binomial_tail, controlled_cutoffs, judge_quality, text_measures
 from roadstat.llm.url_rules import address_parts, declared_targets, judge_urls
 from roadstat.llm.web_archive import archive_round_trip, read_archives, with_originals, write_archives
 from roadstat.session import table_path
@@ -64,18 +64,19 @@ def test_leaks_anywhere_in_a_text(spark, shard):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
     items = [(i, " ".join(word() for _ in range(rng.randint(12, 40))) + ".", " ".join(word() for _ in range(5))) for i in range(8)]
-    items += [(90, None, None), (91, "", " ")]
+    items += [(i, *items[2][1:]) for i in range(20, 32)] + [(90, None, None), (91, "", " ")]
     docs, want = [(900, None), (901, ""), (902, items[0][1].split(" ")[0])], set()
     for i in range(40):
         words = [word() for _ in range(rng.randint(0, 300))]
         if i % 2:
             item = rng.choice(items[:8])
             words.insert(rng.randint(0, len(words)), f"{item[1]} {item[2]}".upper())
-            want.add((i, item[0]))
+            want |= {(i, other[0]) for other in items if other[1:] == item[1:]}
         docs.append((i, " ".join(words)))
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                        spark.createDataFrame(items, "item_id long, question string, answer string"), shard=shard)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+    rows = found.collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == want and len(rows) == len(want)
     assert find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                       spark.createDataFrame([], "item_id long, question string, answer string")).count() == 0
 
@@ -94,6 +95,16 @@ def test_measures_match_a_plain_count(spark):
     assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in found.collect()} == want
 
 
+def test_word_statistics_do_not_depend_on_the_size_of_an_index(spark):
+    rng = random.Random(3)
+    items = [(i, " ".join(rng.choices("abcdefghij", k=rng.randint(3, 20))), None) for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefghij", k=90))) for i in range(30)], "doc_id long, text string")
+    found = [{tuple(r) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, question string, answer string"),
+                                           threshold=0.3, overlap=0.2, shard=shard)
+              .selectExpr("doc_id", "item_id", "round(score, 6)", "question_overlap").collect()} for shard in (512, 2)]
+    assert found[0] == found[1] and found[0]
+
+
 def test_binomial_tail_is_exact():
     for hits, trials, chance in ((0, 10, 0.1), (3, 40, 0.05), (7, 9, 0.5), (5, 5, 0.2)):
         want = sum(comb(trials, i) * chance ** i * (1 - chance) ** (trials - i) for i in range(hits + 1))
@@ -117,6 +128,32 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert all(r.kept for r in unlabelled) and set(RULES) >= {"symbols"}
 
 
+def test_a_few_hundred_labels_per_stratum_prove_a_cutoff(spark):
+    rarities = [(s, 0.001 * i) for s, n in (("enough", 300), ("few", 150)) for i in range(100, 100 + n)]
+    found = controlled_cutoffs(spark.createDataFrame(rarities, "stratum string, rarity double")).collect()
+    (chosen,) = found
+    good = [r for s, r in rarities if s == "enough"]
+
+    def safe(cutoff):
+        hits = sum(r <= cutoff for r in good)
+        return sum(comb(300, i) * 0.02 ** i * 0.98 ** (300 - i) for i in range(hits + 1)) <= 0.05 / 2
+
+    assert chosen.stratum == "enough" and chosen.cutoff == max(c for c in CUTOFFS if all(safe(x) for x in CUTOFFS if x <= c))
+
+
+def test_equal_addresses_in_other_spelling_are_aliases(spark):
+    link = '<link rel=canonical href="{}">'
+    pages = [(1, "http://b.test/2", link.format("http://a.bad/")), (2, "http://c.test/", link.format("HTTP://B.test:80/2#x")),
+             (3, "https://d.test/?a=1&b=2", link.format("http://a.bad/")),
+             (4, "http://e.test/", link.format("https://D.test:443?a=1&amp;b=2")), (5, "http://f.test/", link.format("http://b.test:81/2")),
+             (2, "http://c.test/", link.format("HTTP://B.test:80/2#x"))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = judge_urls(frame, [("block", "bad/")]).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "block"), (2, "block"), (2, "block"), (3, "block"), (4, "block"),
+                                                             (5, "allow")]
+    assert judge_urls(frame.limit(0), [("block", "bad/")]).count() == 0
+
+
 def test_decisions_reach_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     pages = [(1, "http://a.bad/x", None), (2, "http://b.test/1", link.format("http://a.bad/x")),
@@ -199,6 +236,15 @@ def test_archive_round_trip(spark):
     assert archive_round_trip(frame.limit(0), table_path(spark, "warc")).count() == 0
 
 
+def test_repeated_page_ids_keep_one_record_per_row(spark):
+    long, other = "a" * 1500, "b" * 1500
+    pages = [(1, "u", long), (1, "u", long), (1, "v", other), (2, "w", long), (2, "w", "short")]
+    found = archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string"), table_path(spark, "warc"))
+    rows = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to or 0, r.intact) for r in found.collect())
+    assert rows == [(1, 1500, "response", 0, True), (1, 1500, "revisit", 2, True), (1, 1500, "revisit", 2, True),
+                    (2, 5, "response", 0, True), (2, 1500, "response", 0, True)]
+
+
 def test_oversized_payloads_come_in_chunks(spark):
     payload = os.urandom(50_000)
     records = spark.createDataFrame([(1, "u", bytearray(payload))], "record_id long, uri string, payload binary")

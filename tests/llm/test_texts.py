@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from roadstat.llm.components import connected_components
-from roadstat.llm.license_notices import NOTICES, WHOLE, align, find_notices, license_texts, notice_words
+from roadstat.llm.license_notices import NOTICES, WHOLE, align, best_stretch, find_notices, license_texts, notice_words
 from roadstat.llm.near_duplicates import linked_within, near_duplicates
 from roadstat.llm.repeated_spans import remove_repeated_spans
 from roadstat.llm.site_lines import remove_spread_lines
@@ -191,3 +191,25 @@ def test_alignment_rises_in_both_texts():
         assert all(x < u and y < v for (x, y), (u, v) in zip(pairs, pairs[1:]))
     words = notice_words(NOTICES["GPL-3.0"][1])
     assert len(align(words, words)) == len(words)
+
+
+def test_short_statements_name_their_licence(spark):
+    texts = {"MIT": "This project is licensed under the MIT License.", "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+             "GPL-3.0": "Licensed under the GNU General Public License v3.0.", "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+             "": "The GNU project and MIT are under the same roof as the general public."}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_notices(docs).collect()}
+    assert found == {(i, name) for i, name in enumerate(texts) if name}
+    assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_best_stretch_equals_a_search_of_all_stretches():
+    rng = random.Random(4)
+    for _ in range(300):
+        places = sorted(rng.sample(range(60), rng.randint(0, 25)))
+        pairs = list(enumerate(places))
+        dense = [(j - i + 1) for i in range(len(pairs)) for j in range(i, len(pairs))
+                 if j - i + 1 >= 0.6 * (places[j] - places[i] + 1) - 1e-9]
+        count, first, last = best_stretch(pairs)
+        assert count == max(dense, default=0)
+        assert not pairs or places.index(last) - places.index(first) + 1 == count
