@@ -33,9 +33,13 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    copies = near_duplicates(docs, percent=ALIKE).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, and one row of equal texts with the same or no id."""
+    copies = stored(near_duplicates(docs, percent=ALIKE).where("not kept").select("doc_id"), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    again = kept.join(repeated, "doc_id", "left_semi").unionByName(kept.where("doc_id is null"))
+    return kept.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns) \
+        .unionByName(again.dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -272,3 +272,11 @@ def test_pipeline_keeps_one_of_two_documents_that_are_mostly_alike(spark):
              " ".join(words[:80] + [f"third{i}" for i in range(24)])]  # 76 of 124 with the first: 61%
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.without_copies(spark, docs, "").collect()} == {0, 2}
+
+
+def test_pipeline_keeps_one_row_of_a_document_that_comes_twice(spark):
+    rows = [(1, "a text of some words"), (1, "a text of some words"), (1, "quite other words under the same id"),
+            (None, "no id"), (None, "no id"), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.distinct().collect()))
