@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadstat.operators.models import fit_kmeans, fit_linear, linear_coefficients, regression_metrics
+from roadstat.operators.models import fit_kmeans, fit_linear, linear_coefficients, regression_metrics, spread_rows
 from roadstat.plans.forecast import prediction_residuals
 
 
@@ -71,3 +71,12 @@ def test_least_squares_exact_with_collinear_features(spark):
     X = np.column_stack([np.ones(2000), a, b, total])
     expected = X @ np.linalg.lstsq(X, y, rcond=None)[0]
     assert np.abs(pred - expected).max() < 1e-9
+
+
+def test_long_partitions_are_spread_before_a_fit(spark):
+    df = spark.range(1000).coalesce(1).select("id", (F.col("id") % 7).cast("double").alias("y"))
+    parts = spread_rows(df, most=100).rdd.glom().collect()
+    assert len(parts) == 10 and max(map(len, parts)) <= 110
+    assert sorted(r["id"] for p in parts for r in p) == list(range(1000))
+    assert parts == spread_rows(df, most=100).rdd.glom().collect()
+    assert spread_rows(df, most=1000).rdd.getNumPartitions() == 1
