@@ -89,19 +89,21 @@ def lagged_rate_drivers(panel: DataFrame, max_lag: int = 12) -> DataFrame:
     """Correlation of the rate with every measure 0 to ``max_lag`` months earlier.
 
     Works on monthly means per district, less the district's own mean, so that
-    only changes within districts count.  Only sums per measure and lag are
-    shuffled after the join of a month with its earlier months.
+    only changes within districts count.  A month finds the rates of the months
+    after it within its district's window, so no month is copied per lag to be
+    joined; only sums per measure and lag are shuffled after that.
     """
     variables = PANEL_MEASURES + (RATE,)
     dated = with_dates(panel).where("date is not null").withColumn("at", F.col("year") * 12 + F.col("month"))
     monthly = dated.groupBy("district_id", "at").agg(*[F.avg(c).alias(c) for c in variables])
     district = Window.partitionBy("district_id")
     centred = monthly.select("district_id", "at", *[(F.col(c) - F.avg(c).over(district)).alias(c) for c in variables])
-    rates = centred.select("district_id", "at", F.col(RATE).alias("y"))
-    earlier = centred.drop(RATE).withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))) \
-        .withColumn("at", F.col("at") + F.col("lag"))
-    pairs = earlier.join(rates, ["district_id", "at"], "left").select("lag", "y", F.inline(F.array(
-        *[F.struct(F.lit(c).alias("measure"), F.col(c).alias("x")) for c in PANEL_MEASURES])))
+    # A district has one row per month, so each of these ranges holds one rate or none.
+    later = [F.when(F.col("district_id").isNotNull(), F.max(RATE).over(district.orderBy("at").rangeBetween(lag, lag)))
+             for lag in range(max_lag + 1)]
+    pairs = centred.select(*PANEL_MEASURES, F.array(*later).alias("later")) \
+        .select(*PANEL_MEASURES, F.posexplode("later").alias("lag", "y")).select("lag", "y", F.inline(F.array(
+            *[F.struct(F.lit(c).alias("measure"), F.col(c).alias("x")) for c in PANEL_MEASURES])))
     x = F.when(F.col("y").isNotNull(), F.col("x"))
     y = F.when(F.col("x").isNotNull(), F.col("y"))
     sums = pairs.select("measure", "lag", x.alias("x"), y.alias("y")).groupBy("measure", "lag").agg(

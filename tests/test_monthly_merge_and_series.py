@@ -65,3 +65,9 @@ def test_published_file_is_read_by_column_names(spark, tmp_path):
     path.write_text("district_id,pds\n1,2\n")
     with pytest.raises(ValueError, match="counts.csv: no period column"):
         read_monthly_csv(spark, str(path), ["pds"])
+
+
+def test_later_rates_are_found_without_a_join(spark):
+    panel = panel_rows(spark, [(f"2020/{m}/1", m / 10, m) for m in range(1, 5)])
+    plan = lagged_rate_drivers(panel)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" in plan
