@@ -45,7 +45,7 @@ from roadstat.schema import (
     RATE_SOURCES,
     pivoted_licence_columns,
 )
-from roadstat.session import table_path
+from roadstat.session import stored, table_path
 from roadstat.sources.tables import read_tables
 
 # Pivoted columns that are empty by construction (type 4 has no expiry split).
@@ -99,17 +99,17 @@ def merged_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_rate_table(raw: Mapping[str, DataFrame], multiplier: float = 1.5,
-                     clip: tuple[float, float] = (0.0, 1.0), materialize: bool = False) -> DataFrame:
+                     clip: tuple[float, float] = (0.0, 1.0), materialize: bool = True) -> DataFrame:
     """Merged, outlier-filtered rows per district and month with the bounded rate.
 
     The merged rows feed both the per-district fences and the filter.  With
-    ``materialize`` they are checkpointed once (an eager write under
-    ``spark.checkpoint.dir`` that also cuts the lineage), so the sources are
-    read and merged once; otherwise the plan is fully lazy.
+    ``materialize`` they are stored once, by columns, so the sources are read
+    and merged once and the fences read only the columns they need; otherwise
+    the plan is fully lazy.
     """
     rows = merged_rows(raw)
     if materialize:
-        rows = rows.checkpoint(eager=True)
+        rows = stored(rows, "merged_rows")
     kept = iqr_filter(rows, ["district_id"], [NUMERATOR, DENOMINATOR], multiplier)
     rated = kept.withColumn(RATE, bounded_rate(NUMERATOR, DENOMINATOR, *clip))
     return rated.select(*RATE_TABLE_COLUMNS)
@@ -176,7 +176,7 @@ def approx_quartile_fences(raw: Mapping[str, DataFrame], multiplier: float = 1.5
 def iqr_outlier_months(raw: Mapping[str, DataFrame], multiplier: float = 1.5) -> DataFrame:
     """Joined rows the outlier filter drops, with the reason."""
     merged = merged_rows(raw).select("district_id", "date", CLASS_CODE, PAIR_CODE, NUMERATOR, DENOMINATOR)
-    out = iqr_outliers(merged.checkpoint(), ["district_id"], NUMERATOR, DENOMINATOR, multiplier)
+    out = iqr_outliers(stored(merged, "merged_keys"), ["district_id"], NUMERATOR, DENOMINATOR, multiplier)
     return out.select("district_id", "date", CLASS_CODE, PAIR_CODE, NUMERATOR, DENOMINATOR, "reason")
 
 

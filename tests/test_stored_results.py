@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstat.operators.sampling import capped_sample
+from roadstat.plans.rate_table import build_rate_table
 from roadstat.plans.upsert import apply_rate_batch, read_rate_table
 from roadstat.session import ensure_work_dir
 from roadstat.sources.csv import read_text_csv, write_csv
@@ -74,3 +75,10 @@ def test_declared_table_can_be_protected(spark, data_dir):
 def test_work_folder_that_is_set_stays(spark, tmp_path):
     folder = spark.sparkContext.getCheckpointDir()
     assert ensure_work_dir(spark, str(tmp_path)) == folder
+
+
+def test_merged_rows_are_stored_by_columns_and_filtered_without_a_shuffle(spark):
+    table = build_rate_table(rate_sources(spark))
+    assert any("/merged_rows-" in path for path in table.inputFiles())
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
