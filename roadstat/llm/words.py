@@ -90,13 +90,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     pa.default_memory_pool().release_unused()
 
 
-def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 20,
+def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = 1 << 18,
                 between: np.ndarray = SPACE) -> Iterator[WordBlock]:
     """Split a text column into words, about ``block_bytes`` of text at a time.
 
-    A text longer than a block is a block of its own.  ``lower`` turns the
-    letters A to Z into lower case first.  ``between`` says which bytes stand
-    between words.
+    Arrays over a block take some 50 times its bytes, and a worker process keeps
+    much of that memory, so blocks are small.  A text longer than a block is a
+    block of its own.  ``lower`` turns the letters A to Z into lower case first.
+    ``between`` says which bytes stand between words.
     """
     all_offsets, all_data = byte_column(texts)
     row = 0

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -213,3 +214,14 @@ def test_best_stretch_equals_a_search_of_all_stretches():
         count, first, last = best_stretch(pairs)
         assert count == max(dense, default=0)
         assert not pairs or places.index(last) - places.index(first) + 1 == count
+
+
+def test_words_are_split_in_little_memory():
+    texts = pa.array([_prose(random.Random(row), 1000) for row in range(400)])  # 2 MB
+    for block in word_blocks(texts):  # fills tables that stay
+        block.hashes()
+    tracemalloc.start()
+    words = sum(len(block.hashes()) for block in word_blocks(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 400_000 and peak < 20 << 20
