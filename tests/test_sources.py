@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from roadstat.functions.periods import month_start
 from roadstat.operators.cleaning import drop_marker_columns
 from roadstat.sources.csv import read_clean_csv, read_inferred_csv, read_text_csv, write_csv
+from roadstat.sources.tables import read_table
 
 
 def test_dirty_csv_ingest(spark, tmp_path):
@@ -35,3 +36,11 @@ def test_month_start(spark):
     df = spark.createDataFrame([(2025, 3)], "y int, m int")
     assert df.select(month_start("y", "m")).first()[0] == dt.date(2025, 3, 1)
     assert df.select(month_start(2025, 12)).first()[0] == dt.date(2025, 12, 1)
+
+
+def test_tasks_read_small_parts_of_a_table(spark, tmp_path):
+    numbers = spark.range(0, 5_000_000, 1, 8).select(F.xxhash64("id").alias("n"))
+    numbers.write.parquet(str(tmp_path / "numbers.parquet"))  # 8 files of 5 MB
+    table = read_table(spark, str(tmp_path), "numbers")
+    sizes = [r["n"] for r in table.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 8 and sum(sizes) == 5_000_000
