@@ -7,7 +7,6 @@ import os
 import re
 import sys
 from functools import lru_cache
-from itertools import groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -22,6 +21,7 @@ from roadstat.sources.tables import table_location
 RANK_FILE = "byte_bpe_50k.tiktoken"
 KEPT_PIECES = 100_000  # encoded pieces that a worker remembers, each under 32 characters
 KEPT_PAIRS = 200_000  # token pairs that it remembers as valid or not
+CODES_AT_ONCE = 2048  # code points whose kind is looked up together; all surrogates are one such block
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -36,10 +36,17 @@ def character_ranges(kind: str) -> list[tuple[int, int]]:
     """
     single_bytes = {bytes([b]): b for b in range(256)}
     kept = tiktoken.Encoding(kind, pat_str=rf"\p{{{kind}}}+", mergeable_ranks=single_bytes, special_tokens={})
-    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
-    codes = [ord(c) for c in bytes(kept.encode_ordinary(every)).decode()]
-    runs = [list(run) for _, run in groupby(enumerate(codes), key=lambda x: x[1] - x[0])]
-    return [(run[0][1], run[-1][1]) for run in runs]
+    runs: list[tuple[int, int]] = []
+    for first in range(0, sys.maxunicode + 1, CODES_AT_ONCE):
+        codes = range(first, first + CODES_AT_ONCE)
+        if 0xD800 in codes:  # surrogates are no characters
+            continue
+        for code in map(ord, bytes(kept.encode_ordinary("".join(map(chr, codes)))).decode()):
+            if runs and runs[-1][1] == code - 1:
+                runs[-1] = runs[-1][0], code
+            else:
+                runs.append((code, code))
+    return runs
 
 
 @lru_cache(maxsize=None)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from math import comb
 
@@ -12,7 +13,9 @@ import pytest
 import corpus_pipeline
 from roadstat.llm import quality_classifier
 from roadstat.llm.benchmark_leaks import ItemIndex, find_leaks
-from roadstat.llm.byte_bpe import RANK_FILE, PrefixEncoder, decode_documents, encode_documents, read_ranks
+from roadstat.llm.byte_bpe import (
+    RANK_FILE, PrefixEncoder, character_ranges, decode_documents, encode_documents, read_ranks,
+)
 from roadstat.llm.quality_rules import CUTOFFS, RULES, binomial_tail, controlled_cutoffs, judge_quality, text_measures
 from roadstat.llm.url_rules import address_parts, declared_targets, judge_urls
 from roadstat.llm.web_archive import archive_round_trip, read_archives, with_originals, write_archives
@@ -187,6 +190,18 @@ def test_address_parts_and_targets(spark):
     assert declared_targets("http://a.b/", '<link rel="stylesheet" href="x"><meta charset=utf-8>') == []
 
 
+def test_character_kinds_are_found_in_little_memory():
+    tracemalloc.start()
+    try:
+        letters = character_ranges.__wrapped__("L")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 << 20  # every new worker process does this
+    assert letters[:3] == [(0x41, 0x5A), (0x61, 0x7A), (0xAA, 0xAA)]
+    assert (0xAC00, 0xD7A3) in letters  # one run over several blocks
+
+
 def test_encoding_equals_the_reference_tokenizer(spark, rank_path):
     tiktoken = pytest.importorskip("tiktoken")
     with open(rank_path, "rb") as file:
